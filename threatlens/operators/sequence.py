@@ -39,12 +39,22 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def with_positions(df: DataFrame, partition_cols: list[str], order_cols: list[Column],
-                   bucket: Column) -> DataFrame:
-    """Adds ``_pos``: 1-based position of each row in its group's order."""
+                   bucket: Column, weight: str | None = None) -> DataFrame:
+    """Adds ``_pos``: 1-based position of each row in its group's order.
+
+    With ``weight``, ``_pos`` is instead the running total of that column up to
+    and including the row (a row standing for ``weight`` underlying rows).
+    """
     df = df.withColumn("_bucket", bucket)
     local = Window.partitionBy(*partition_cols, "_bucket").orderBy(*order_cols)
-    df = df.withColumn("_rn", F.row_number().over(local))
-    counts = df.groupBy(*partition_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    if weight is None:
+        df = df.withColumn("_rn", F.row_number().over(local))
+        size = F.count(F.lit(1))
+    else:
+        df = df.withColumn("_rn", F.sum(weight).over(local.rowsBetween(Window.unboundedPreceding,
+                                                                        Window.currentRow)))
+        size = F.sum(weight)
+    counts = df.groupBy(*partition_cols, "_bucket").agg(size.alias("_n"))
     before = (Window.partitionBy(*partition_cols).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(*partition_cols, "_bucket",

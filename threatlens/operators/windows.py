@@ -31,6 +31,7 @@ from threatlens.functions.metrics import (
     partial_metrics,
 )
 from threatlens.functions.schema import GROUP_KEYS, tumbling_table_name
+from threatlens.operators.sequence import null_safe_join
 
 MICROS = 1_000_000
 
@@ -266,14 +267,12 @@ def session_event_index(events: DataFrame, gap_seconds: int = 300, time_col: str
     sessions = burst_flags(finalize_metrics(state, [duration.cast("long").alias("_duration"),
                                                     F.col("session_id")]),
                            min_threats, F.col("_duration")).drop("_duration")
-    keys = [local[k].eqNullSafe(sessions[k]) for k in GROUP_KEYS] + [local.session_id == sessions.session_id]
-    local_map = local.join(sessions.select(*GROUP_KEYS, "session_id", "window_start", "window_end",
-                                           "threat_count"), keys).select(
-        *[local[k] for k in GROUP_KEYS], local.bucket, local.local_id,
-        sessions.window_start, sessions.window_end, sessions.threat_count.alias("session_threats"))
-    ikeys = [instants[k].eqNullSafe(local_map[k]) for k in GROUP_KEYS] + [
-        instants.bucket == local_map.bucket, instants.local_id == local_map.local_id]
-    index = instants.join(local_map, ikeys).select(
-        *[instants[k] for k in GROUP_KEYS], instants.t, instants.total_events.alias("events_at_t"),
-        local_map.window_start, local_map.window_end, local_map.session_threats)
+    local_map = null_safe_join(
+        local.select(*GROUP_KEYS, "session_id", "bucket", "local_id"),
+        sessions.select(*GROUP_KEYS, "session_id", "window_start", "window_end",
+                        F.col("threat_count").alias("session_threats")),
+        list(GROUP_KEYS) + ["session_id"]).drop("session_id")
+    index = null_safe_join(
+        instants.select(*GROUP_KEYS, "bucket", "local_id", "t", F.col("total_events").alias("events_at_t")),
+        local_map, list(GROUP_KEYS) + ["bucket", "local_id"]).drop("bucket", "local_id")
     return sessions.drop("session_id"), index

@@ -8,12 +8,13 @@ taken as they are: repeated rows count each time and text matches are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlens.functions.schema import GROUP_KEYS
 from threatlens.operators.relational import scope_windows, top_windows
-from threatlens.operators.sequence import day_bucket, over_preceding, previous_value
+from threatlens.operators.sequence import day_bucket, null_safe_join, over_preceding, previous_value, with_positions
+from threatlens.operators.windows import session_event_index, timed_events
 
 
 def current_threat_levels(sliding: DataFrame, as_of, lookback_minutes: int = 10, k: int = 20) -> DataFrame:
@@ -204,3 +205,36 @@ def threat_spikes(tumbling: DataFrame, history: int = 12, k: float = 3.0, durati
                         & (F.col("threat_count") > F.col("trailing_mean") + F.lit(float(k)) * F.col("trailing_stddev")))
     return fired.select("customer_id", "device_id", "window_start", "window_end", "threat_count",
                         "trailing_mean", "trailing_stddev")
+
+
+TIMELINE_COLUMNS = ["event_id", "event_type", "severity", "threat_detected", "threat_type", "result",
+                    "kafka_partition", "kafka_offset"]
+
+
+def incident_timeline(events: DataFrame, gap_seconds: int = 300, min_threats: int = 3,
+                      time_col: str = "event_time") -> DataFrame:
+    """For each burst session (at least ``min_threats`` threats), its raw events in order.
+
+    Events are attached to sessions by an equi-join on group and instant
+    through the sessions' instant map, never by a range join.  ``seq`` numbers
+    a session's rows by time, then event_id, kafka_partition, kafka_offset
+    (nulls last): the offset of each instant inside its session comes from
+    running totals in two levels (see :mod:`threatlens.operators.sequence`), and
+    rows sharing an instant are numbered among themselves.
+    """
+    _, index = session_event_index(events, gap_seconds, time_col, min_threats=min_threats)
+    burst = index.where(F.col("session_threats") >= F.lit(min_threats))
+    placed = with_positions(burst, list(GROUP_KEYS) + ["window_start"], [F.col("t")], day_bucket("t"),
+                            weight="events_at_t")
+    placed = placed.select(*GROUP_KEYS, F.col("t").alias(time_col), "window_start", "window_end",
+                           (F.col("_pos") - F.col("events_at_t")).alias("_base"))
+    ev = timed_events(events, time_col).select(*GROUP_KEYS, time_col, *TIMELINE_COLUMNS)
+    joined = null_safe_join(ev, placed, list(GROUP_KEYS) + [time_col])
+    same_instant = Window.partitionBy(*GROUP_KEYS, "window_start", time_col).orderBy(
+        F.col("event_id").asc_nulls_last(), F.col("kafka_partition").asc_nulls_last(),
+        F.col("kafka_offset").asc_nulls_last())
+    seq = (F.col("_base") + F.row_number().over(same_instant)).cast("int")
+    return joined.select(*GROUP_KEYS, F.col("window_start").alias("session_start"),
+                         F.col("window_end").alias("session_end"), seq.alias("seq"), "event_id",
+                         F.col(time_col).alias("event_time"), "event_type", "severity", "threat_detected",
+                         "threat_type", "result", "kafka_partition", "kafka_offset")

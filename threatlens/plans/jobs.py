@@ -157,6 +157,11 @@ def incident_reports_from_sessions(spark, data_dir, as_of=REPORT_AS_OF):
     return D.incident_reports(_sessions(spark, data_dir), as_of)
 
 
+def incident_timeline(spark, data_dir):
+    """Ordered raw events of every burst session, for incident reconstruction."""
+    return D.incident_timeline(events(spark, data_dir))
+
+
 def campaign_investigation_from_sessions(spark, data_dir):
     return D.campaign_investigation(_sessions(spark, data_dir), with_keys=True)
 
