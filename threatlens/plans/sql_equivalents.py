@@ -397,3 +397,46 @@ SELECT * EXCLUDE (kafka_timestamp, kafka_partition, kafka_offset, processing_tim
        year(event_time)::INTEGER AS event_year, month(event_time)::INTEGER AS event_month,
        day(event_time)::INTEGER AS event_day, hour(event_time)::INTEGER AS event_hour
 FROM ev"""
+
+# Wire records decoded into event fields: JSON objects only, strings as text,
+# numbers as their text, threat_detected only when a JSON boolean.
+_STRING_FIELDS = ["event_id", "customer_id", "tenant_id", "device_id", "device_name", "device_type", "event_type",
+                  "event_category", "severity", "timestamp", "user", "process_name", "file_path", "action",
+                  "result", "ip_address", "os", "os_version"]
+_TAIL_FIELDS = ["threat_type", "ingestion_timestamp", "source", "version"]
+
+
+def _decoded(columns: str) -> str:
+    strings = ",\n       ".join(f"j->>'$.{f}' AS \"{f}\"" for f in _STRING_FIELDS)
+    tail = ",\n       ".join(f"j->>'$.{f}' AS \"{f}\"" for f in _TAIL_FIELDS)
+    return f"""e AS (SELECT *, decode(value) AS txt FROM event_envelopes),
+o AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'
+                     THEN txt::JSON END AS j FROM e),
+d AS (SELECT {strings},
+       CASE WHEN json_type(j, '$.threat_detected') = 'BOOLEAN' THEN (j->>'$.threat_detected')::BOOLEAN END
+         AS threat_detected,
+       {tail}, {columns} FROM o)"""
+
+
+_LINEAGE = 'timezone(\'UTC\', "timestamp") AS kafka_timestamp, "partition" AS kafka_partition, "offset" AS kafka_offset'
+
+LAND_RAW_EVENTS_WITH_LINEAGE = f"""WITH {_decoded(_LINEAGE)},
+t AS (SELECT *, {_EVENT_TIME} AS event_timestamp FROM d)
+SELECT * EXCLUDE (event_timestamp), event_timestamp,
+       year(event_timestamp)::INTEGER AS event_year, month(event_timestamp)::INTEGER AS event_month,
+       day(event_timestamp)::INTEGER AS event_day, hour(event_timestamp)::INTEGER AS event_hour
+FROM t"""
+
+LAND_RAW_EVENTS_PLAIN = f"""WITH {_decoded("j IS NOT NULL AS is_object")},
+t AS (SELECT *, {_EVENT_TIME} AS event_time FROM d WHERE is_object)
+SELECT * EXCLUDE (is_object, event_time), event_time,
+       year(event_time)::INTEGER AS event_year, month(event_time)::INTEGER AS event_month,
+       day(event_time)::INTEGER AS event_day, hour(event_time)::INTEGER AS event_hour
+FROM t"""
+
+QUARANTINE_UNPARSEABLE_PAYLOADS = """WITH e AS (SELECT *, decode(value) AS txt FROM event_envelopes)
+SELECT topic, "partition", "offset", "timestamp", "key", value,
+       CASE WHEN value IS NULL THEN 'null_value'
+            WHEN txt = '' OR NOT json_valid(txt) THEN 'not_json'
+            ELSE 'not_object' END AS reason
+FROM e WHERE value IS NULL OR txt = '' OR NOT json_valid(txt) OR json_type(txt::JSON) <> 'OBJECT'"""
