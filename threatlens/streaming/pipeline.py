@@ -34,6 +34,7 @@ from threatlens.functions.schema import (
 )
 from threatlens.operators import ingest
 from threatlens.operators import windows as W
+from threatlens.plans.detections import brute_force_alerts
 from threatlens.sources.tables import append_stream, write_raw_events, write_summary
 
 PLAIN_RAW_SCHEMA = T.StructType(
@@ -186,3 +187,38 @@ def stream_alerts(alerts: DataFrame, target: str, checkpoint: str, trigger: str
                   partition_cols: list[str] | None = None) -> StreamingQuery:
     """Appends an alert stream to an alert table."""
     return append_stream(alerts, target, checkpoint, partition_cols or [], trigger)
+
+
+def run_tumbling_stream(events: DataFrame, target: str, checkpoint: str, minutes: int = 5,
+                        delay: str = "5 seconds", time_col: str = "event_time",
+                        trigger: str | None = "30 seconds",
+                        labels: IndicatorLabels = DEFAULT_LABELS) -> StreamingQuery:
+    """Fixed-window summaries of an event stream under a bounded-lateness watermark.
+
+    Each window is appended once, when the watermark passes its end; events
+    older than the watermark on arrival are dropped.
+    """
+    summary = W.tumbling_summary(with_lateness(events, delay, time_col), minutes, time_col, labels)
+    return write_summary(summary, target, checkpoint, trigger)
+
+
+def run_envelope_summary(envelopes: DataFrame, target: str, checkpoint: str, minutes: int = 5,
+                         delay: str = "4 days", trigger: str | None = "30 seconds") -> StreamingQuery:
+    """The live path in one query: wire records -> decoded events -> fixed-window summaries.
+
+    Records that are not JSON objects are skipped; a payload repeated at another
+    offset counts again.  The lateness allowance must cover how late events
+    reach the topic, or late events are dropped instead of counted.
+    """
+    return run_tumbling_stream(ingest.raw_events_plain(envelopes), target, checkpoint, minutes, delay,
+                               trigger=trigger)
+
+
+def run_brute_force_stream(events: DataFrame, target: str, checkpoint: str, min_failed: int = 10,
+                           delay: str = "5 seconds", trigger: str | None = "30 seconds") -> StreamingQuery:
+    """Live brute-force alerts: sliding 5-minute windows with more than ``min_failed`` failed logins.
+
+    Each alert is appended once, when its window closes.
+    """
+    sliding = W.sliding_summary(with_lateness(events, delay), 5, 1)
+    return stream_alerts(brute_force_alerts(sliding, min_failed=min_failed), target, checkpoint, trigger)
