@@ -88,3 +88,23 @@ def assert_same_rows(df, sql: str, folder: str, min_rows: int = 0) -> int:
     n = sum(got.values())
     assert n >= min_rows, f"expected at least {min_rows} rows, got {n}"
     return n
+
+
+def make_events(spark, rows: list[dict]):
+    """A raw-event frame (23 event fields plus lineage) from partial dicts; unset fields are null.
+
+    The events are made up for the tests.
+    """
+    from threatlens.functions.schema import EVENT_SCHEMA
+    from pyspark.sql import types as T
+
+    schema = T.StructType(EVENT_SCHEMA.fields + [
+        T.StructField("kafka_timestamp", T.TimestampType()), T.StructField("kafka_partition", T.IntegerType()),
+        T.StructField("kafka_offset", T.LongType()), T.StructField("processing_timestamp", T.TimestampType())])
+    data = []
+    for i, r in enumerate(rows):
+        r = dict(r)
+        r.setdefault("kafka_partition", 0)
+        r.setdefault("kafka_offset", i)
+        data.append(tuple(r.get(f.name) for f in schema.fields))
+    return spark.createDataFrame(data, schema)
