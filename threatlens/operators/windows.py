@@ -110,6 +110,33 @@ def tumbling_summaries(events: DataFrame, sizes: Iterable[int] = (5, 15, 30, 60)
     return out
 
 
+def stacked_tumbling_summaries(events: DataFrame, sizes: Iterable[int] = (5, 15, 30, 60),
+                               time_col: str = "event_time",
+                               labels: IndicatorLabels = DEFAULT_LABELS) -> DataFrame:
+    """All fixed-window sizes in one frame, told apart by ``window_duration_minutes``.
+
+    One scan and one aggregation at the finest size; each partial state is then
+    tagged with its window at every size and merged in a single second
+    aggregation, so the events are read once whatever the number of sizes.
+    """
+    sizes = sorted({int(n) for n in sizes})
+    if events.isStreaming:
+        return union_summaries(tumbling_summaries(events, sizes, time_col, labels))
+    base = sizes[0]
+    if any(n % base for n in sizes):
+        raise ValueError(f"window sizes {sizes} must be multiples of the smallest")
+    state = tumbling_state(events, base, time_col, labels)
+    starts = F.array(*[F.struct(F.lit(n).alias("n"), _floor_time(F.col("window_start"), n * 60).alias("s"))
+                       for n in sizes])
+    tagged = state.withColumn("_w", F.explode(starts)).drop("window_start", "window_end")
+    merged = (tagged.groupBy(*GROUP_KEYS, F.col("_w.n").alias("window_duration_minutes"),
+                             F.col("_w.s").alias("window_start"))
+              .agg(*merge_metrics())
+              .withColumn("window_end", F.col("window_start")
+                          + F.make_dt_interval(mins=F.col("window_duration_minutes"))))
+    return finalize_metrics(merged, [F.col("window_duration_minutes").cast("int").alias("window_duration_minutes")])
+
+
 def union_summaries(summaries: dict[str, DataFrame]) -> DataFrame:
     """All summaries of one schema stacked into a single frame."""
     frames = list(summaries.values())
@@ -178,12 +205,23 @@ def cumulative_summary(events: DataFrame, step: int = 5, steps: int = 12, time_c
 
 # ---------------------------------------------------------------- gap sessions
 
+def instant_states(events: DataFrame, time_col: str = "event_time",
+                   labels: IndicatorLabels = DEFAULT_LABELS) -> DataFrame:
+    """Partial metric state per group and exact instant ``t`` of events with a usable time.
+
+    A busy device shrinks to at most one row per distinct time stamp, and the
+    partial aggregation happens before the shuffle.
+    """
+    ev = timed_events(events, time_col)
+    return ev.groupBy(*GROUP_KEYS, F.col(time_col).alias("t")).agg(*partial_metrics(labels))
+
+
 def _sessionize(events: DataFrame, gap_seconds: int, time_col: str, labels: IndicatorLabels,
-                bucket_seconds: int) -> tuple[DataFrame, DataFrame]:
+                bucket_seconds: int, instants: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Splits each group's events into inactivity sessions without one task per device.
 
-    1. Events are pre-aggregated per group and exact instant, so a busy device
-       shrinks to at most one row per distinct time stamp.
+    1. Events are pre-aggregated per group and exact instant
+       (:func:`instant_states`).
     2. Within each group and time bucket (a day by default), instants are
        split where the gap to the previous one exceeds ``gap_seconds``; each
        piece is a local session.  A bucket holds at most one row per instant.
@@ -195,10 +233,9 @@ def _sessionize(events: DataFrame, gap_seconds: int, time_col: str, labels: Indi
     with their global ``session_id``.
     """
     gap_us = gap_seconds * MICROS
-    ev = timed_events(events, time_col)
-    instants = (ev.groupBy(*GROUP_KEYS, F.col(time_col).alias("t"))
-                .agg(*partial_metrics(labels))
-                .withColumn("bucket", F.floor(F.unix_micros("t") / F.lit(bucket_seconds * MICROS))))
+    if instants is None:
+        instants = instant_states(events, time_col, labels)
+    instants = instants.withColumn("bucket", F.floor(F.unix_micros("t") / F.lit(bucket_seconds * MICROS)))
     by_bucket = Window.partitionBy(*GROUP_KEYS, "bucket").orderBy("t")
     prev_t = F.lag("t").over(by_bucket)
     instants = (instants
@@ -221,7 +258,7 @@ def _sessionize(events: DataFrame, gap_seconds: int, time_col: str, labels: Indi
     return instants, local
 
 
-def _session_rows(local: DataFrame, gap_seconds: int, min_threats: int) -> DataFrame:
+def _session_rows(local: DataFrame, gap_seconds: int) -> tuple[DataFrame, Column]:
     state = (local.groupBy(*GROUP_KEYS, "session_id")
              .agg(F.min("first_t").alias("window_start"), F.max("last_t").alias("last_t"), *merge_metrics())
              .withColumn("window_end", F.col("last_t") + F.make_dt_interval(secs=F.lit(gap_seconds))))
@@ -248,31 +285,35 @@ def session_summary(events: DataFrame, gap_seconds: int = 300, time_col: str = "
         duration = F.floor((F.unix_micros("last_t") - F.unix_micros("first_t")) / F.lit(MICROS))
     else:
         _, local = _sessionize(events, gap_seconds, time_col, labels, bucket_seconds)
-        state, duration = _session_rows(local, gap_seconds, min_threats)
+        state, duration = _session_rows(local, gap_seconds)
     return burst_flags(finalize_metrics(state, [duration.cast("long").alias("_duration")]),
                        min_threats, F.col("_duration")).drop("_duration")
 
 
 def session_event_index(events: DataFrame, gap_seconds: int = 300, time_col: str = "event_time",
-                        labels: IndicatorLabels = DEFAULT_LABELS, min_threats: int = 3,
-                        bucket_seconds: int = 86_400) -> tuple[DataFrame, DataFrame]:
-    """Sessions (as :func:`session_summary`) plus the instant-to-session map behind them.
-
-    The map has one row per group and instant: ``t``, ``events_at_t`` and the
-    session's ``window_start``/``window_end``, which lets callers attach events
-    to sessions by an equi-join on group and time instead of a range join.
+                        labels: IndicatorLabels = DEFAULT_LABELS, bucket_seconds: int = 86_400,
+                        checkpoint: bool = True) -> DataFrame:
+    """The instant-to-session map behind :func:`session_summary`.
+
+    One row per group and instant: ``t``, ``events_at_t`` and the session's
+    ``window_start``, ``window_end`` and ``session_threats``.  It lets callers
+    attach events to sessions by an equi-join on group and time instead of a
+    range join.  The per-instant states are checkpointed (to the session's
+    checkpoint folder) so the raw events are aggregated once although the map
+    reads them twice.
     """
-    instants, local = _sessionize(events, gap_seconds, time_col, labels, bucket_seconds)
-    state, duration = _session_rows(local, gap_seconds, min_threats)
-    sessions = burst_flags(finalize_metrics(state, [duration.cast("long").alias("_duration"),
-                                                    F.col("session_id")]),
-                           min_threats, F.col("_duration")).drop("_duration")
-    local_map = null_safe_join(
-        local.select(*GROUP_KEYS, "session_id", "bucket", "local_id"),
-        sessions.select(*GROUP_KEYS, "session_id", "window_start", "window_end",
-                        F.col("threat_count").alias("session_threats")),
-        list(GROUP_KEYS) + ["session_id"]).drop("session_id")
-    index = null_safe_join(
+    instants = instant_states(events, time_col, labels)
+    if checkpoint:
+        instants = instants.checkpoint()
+    instants, local = _sessionize(events, gap_seconds, time_col, labels, bucket_seconds, instants)
+    # Session bounds from the local sessions of each session; the level-2
+    # window already clusters rows by group, so this adds no shuffle.
+    in_session = Window.partitionBy(*GROUP_KEYS, "session_id")
+    local_map = local.select(
+        *GROUP_KEYS, "bucket", "local_id",
+        F.min("first_t").over(in_session).alias("window_start"),
+        (F.max("last_t").over(in_session) + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("window_end"),
+        F.sum("threat_count").over(in_session).alias("session_threats"))
+    return null_safe_join(
         instants.select(*GROUP_KEYS, "bucket", "local_id", "t", F.col("total_events").alias("events_at_t")),
         local_map, list(GROUP_KEYS) + ["bucket", "local_id"]).drop("bucket", "local_id")
-    return sessions.drop("session_id"), index

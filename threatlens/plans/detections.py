@@ -222,7 +222,7 @@ def incident_timeline(events: DataFrame, gap_seconds: int = 300, min_threats: in
     running totals in two levels (see :mod:`threatlens.operators.sequence`), and
     rows sharing an instant are numbered among themselves.
     """
-    _, index = session_event_index(events, gap_seconds, time_col, min_threats=min_threats)
+    index = session_event_index(events, gap_seconds, time_col)
     burst = index.where(F.col("session_threats") >= F.lit(min_threats))
     placed = with_positions(burst, list(GROUP_KEYS) + ["window_start"], [F.col("t")], day_bucket("t"),
                             weight="events_at_t")

@@ -46,7 +46,7 @@ def tumbling_summary_5min(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tumbling_summaries_all_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5, 15, 30 and 60-minute summaries from one aggregation of the raw events, stacked."""
-    return W.union_summaries(W.tumbling_summaries(events(spark, data_dir), (5, 15, 30, 60)))
+    return W.stacked_tumbling_summaries(events(spark, data_dir), (5, 15, 30, 60))
 
 
 def sliding_summary_5min(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def weekly_threat_profile_from_events(spark, data_dir, customer_id=REPORT_CUSTOM
 
 def compare_window_sizes_from_events(spark, data_dir, customer_id=REPORT_CUSTOMER, as_of=REPORT_AS_OF):
     ev = events(spark, data_dir).where(F.col("customer_id") == F.lit(customer_id))
-    both = W.union_summaries(W.tumbling_summaries(ev, (5, 60)))
+    both = W.stacked_tumbling_summaries(ev, (5, 60))
     return R.compare_window_sizes(both, customer_id, as_of)
 
 

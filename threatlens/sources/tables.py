@@ -67,13 +67,29 @@ def write_raw_events(raw: DataFrame, target: str, checkpoint: str, trigger: str
     return append_stream(raw, target, checkpoint, DATE_PARTITION_COLUMNS, trigger, format)
 
 
+def spread_by(df: DataFrame, column: str, spread: int | None, salt_col: str = "device_id") -> DataFrame:
+    """Routes rows so each value of ``column`` is written by at most ``spread`` tasks.
+
+    Without it every task writes one file per value it holds (tasks x values
+    small files per batch); routing by the value alone would put a hot value
+    in one task.  The salt is a hash of ``salt_col``.
+    """
+    if not spread:
+        return df
+    salt = F.pmod(F.xxhash64(F.col(salt_col)), F.lit(int(spread)))
+    return df.repartition(F.col(column), salt)
+
+
 def write_summary(summary: DataFrame, target: str, checkpoint: str | None = None,
                   trigger: str | None = "30 seconds", format: str = "parquet",
-                  replace: bool = False) -> StreamingQuery | None:
+                  replace: bool = False, spread: int | None = 4) -> StreamingQuery | None:
     """Appends summary rows partitioned by customer; a stream emits each window once, when closed.
 
-    In batch, ``replace=True`` overwrites the table instead of appending.
+    Rows are routed so that each customer is written by at most ``spread``
+    tasks per batch.  In batch, ``replace=True`` overwrites the table instead
+    of appending.
     """
+    summary = spread_by(summary, "customer_id", spread)
     if summary.isStreaming:
         if checkpoint is None:
             raise ValueError("a streaming summary needs a checkpoint location")
