@@ -83,3 +83,17 @@ def test_schema_of_raw_tables():
 
     assert len(LINEAGE_RAW_SCHEMA.fields) == 32 and len(PLAIN_RAW_SCHEMA.fields) == 29
     assert isinstance(LINEAGE_RAW_SCHEMA["kafka_offset"].dataType, T.LongType)
+
+
+def test_batch_backfill_writes_raw_and_all_summaries(spark, tmp_path):
+    from threatlens.operators import windows as W
+
+    envelopes = spark.read.parquet(f"{data_dir('sf0.001')}/event_envelopes.parquet")
+    written = ingest_jobs.backfill_raw_and_summaries(envelopes, str(tmp_path))
+    assert len(written) == 7
+    raw = ingest.raw_events_plain(envelopes)
+    assert spark.read.parquet(written["raw_events"]).count() == raw.count()
+    hour = spark.read.parquet(written["threat_summary_tumbling_60min"])
+    assert spark_rows(hour.select(*W.tumbling_summary(raw, 60).columns))[1] == spark_rows(W.tumbling_summary(raw, 60))[1]
+    steps = spark.read.parquet(written["threat_sessions_5min_gap"])
+    assert steps.count() == W.cumulative_summary(raw).count()

@@ -298,13 +298,15 @@ def session_event_index(events: DataFrame, gap_seconds: int = 300, time_col: str
     One row per group and instant: ``t``, ``events_at_t`` and the session's
     ``window_start``, ``window_end`` and ``session_threats``.  It lets callers
     attach events to sessions by an equi-join on group and time instead of a
-    range join.  The per-instant states are checkpointed (to the session's
-    checkpoint folder) so the raw events are aggregated once although the map
-    reads them twice.
+    range join.  The per-instant states are written once under the session's
+    shared checkpoint folder, so the raw events are aggregated once although
+    the map reads the states twice.
     """
     instants = instant_states(events, time_col, labels)
     if checkpoint:
-        instants = instants.checkpoint()
+        from threatlens.sources.storage import materialize
+
+        instants = materialize(instants, events.sparkSession, "session_instants")
     instants, local = _sessionize(events, gap_seconds, time_col, labels, bucket_seconds, instants)
     # Session bounds from the local sessions of each session; the level-2
     # window already clusters rows by group, so this adds no shuffle.

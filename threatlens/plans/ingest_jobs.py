@@ -26,11 +26,15 @@ from threatlens.functions.schema import (
     LINEAGE_RAW_COLUMNS,
     PLAIN_RAW_COLUMNS,
     RAW_COLUMNS,
+    session_table_name,
+    sliding_table_name,
+    tumbling_table_name,
 )
 from threatlens.operators import ingest, maintenance
+from threatlens.operators import windows as W
 from threatlens.plans.detections import threat_percentage_alerts as percentage_alerts
 from threatlens.sources import tables
-from threatlens.sources.storage import new_run_folder
+from threatlens.sources.storage import materialize, new_run_folder
 from threatlens.sources.topic import publish_records, read_event_stream
 from threatlens.streaming import pipeline as P
 
@@ -229,3 +233,44 @@ def unparseable_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def unparseable_counts(quarantine: DataFrame) -> DataFrame:
     """Rows per reason of an event-time quarantine table."""
     return quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def backfill_raw_and_summaries(envelopes: DataFrame, root: str, sizes=(5, 15, 30, 60)) -> dict[str, str]:
+    """Batch reprocessing of history: wire records -> plain raw table -> all six summary tables.
+
+    The batch counterpart of the live fan-out, for replaying weeks of records
+    without holding their windows in stream state.  The raw table is written
+    once (partitioned by event date) and read back; every tumbling size comes
+    from one partial aggregation, the hour-to-date steps from 5-minute states.
+    Returns the folder of each table written.
+    """
+    spark = envelopes.sparkSession
+    raw_path = f"{root}/raw_events"
+    ingest.raw_events_plain(envelopes).write.mode("errorifexists").partitionBy(*DATE_PARTITION_COLUMNS).parquet(
+        raw_path)
+    raw = tables.read_table(spark, raw_path, P.PLAIN_RAW_SCHEMA)
+    out = {"raw_events": raw_path}
+    # Written once under the shared folder so that splitting it into one table
+    # per size does not recompute the aggregation.
+    stacked = materialize(W.stacked_tumbling_summaries(raw, sizes), spark, "stacked_tumbling")
+    for n in sizes:
+        name = tumbling_table_name(n)
+        tables.write_summary(stacked.where(F.col("window_duration_minutes") == n), f"{root}/{name}", replace=True)
+        out[name] = f"{root}/{name}"
+    for name, summary in [(sliding_table_name(5), W.sliding_summary(raw, 5, 1)),
+                          (session_table_name(5), W.cumulative_summary(raw, 5, 12))]:
+        tables.write_summary(summary, f"{root}/{name}", replace=True)
+        out[name] = f"{root}/{name}"
+    return out
+
+
+def backfill_raw_and_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reprocesses the stored wire records in batch into the raw and summary tables; returns row counts."""
+    run = new_run_folder(spark, "backfill_raw_and_summaries")
+    written = backfill_raw_and_summaries(_table(spark, data_dir, "event_envelopes"), run)
+    counts = None
+    for name, path in written.items():
+        c = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), F.col("rows"))
+        counts = c if counts is None else counts.unionByName(c)
+    return counts

@@ -26,3 +26,15 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared folder."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_folder(spark)}/threatlens/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def materialize(df, spark: SparkSession, job: str):
+    """Writes a frame once as Parquet under a new run folder and returns it read back.
+
+    Used to cut lineage where a result feeds several consumers, so the plan
+    behind it runs once; the folder is shared with executors, unlike a local
+    checkpoint.
+    """
+    path = f"{new_run_folder(spark, job)}/data"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
