@@ -40,3 +40,17 @@ def test_weighted_positions(spark):
     assert sorted((r.g, r.t, r._pos) for r in got.collect() if r.g) == [("a", 1, 2), ("a", 2, 3), ("a", 3, 7),
                                                                           ("a", 9, 8)]
     assert [r._pos for r in got.collect() if r.g is None] == [5]
+
+
+def test_with_previous_window(spark):
+    import datetime as dt
+
+    from threatlens.operators.relational import with_previous_window
+
+    t = dt.datetime(2024, 1, 16, 10)
+    rows = [("d1", t, 1, 5), ("d1", t + dt.timedelta(minutes=1), 4, 5), ("d1", t + dt.timedelta(days=2), 2, 5),
+            ("d2", t, 7, 9)]
+    df = spark.createDataFrame(rows, "device_id string, window_end timestamp, threat_count long, total_events long")
+    got = sorted((r.device_id, r.threat_count, r.prev_threat_count, r.threat_count_change)
+                 for r in with_previous_window(df).collect())
+    assert got == [("d1", 1, None, None), ("d1", 2, 4, -2), ("d1", 4, 1, 3), ("d2", 7, None, None)]

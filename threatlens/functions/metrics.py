@@ -68,21 +68,43 @@ def indicator_metrics(labels: IndicatorLabels = DEFAULT_LABELS) -> list[Column]:
     ]
 
 
+def device_activity() -> list[Column]:
+    """device_name (largest non-null, by code point) and total_events (every row)."""
+    return [F.max("device_name").alias("device_name"), F.count(F.lit(1)).alias("total_events")]
+
+
+def threat_share() -> list[Column]:
+    """threat_count: rows with threat_detected true (null is not a threat).
+
+    The percentage is derived after aggregation (:func:`threat_percentage`),
+    since it cannot be merged.
+    """
+    return [_count_where(F.col("threat_detected")).alias("threat_count")]
+
+
+def severity_breakdown() -> list[Column]:
+    """high_, critical_, medium_ and low_severity_count; other spellings count nowhere."""
+    return [_count_where(F.col("severity") == F.lit(level)).alias(name) for name, level in SEVERITY_LEVELS.items()]
+
+
+def outcome_breakdown() -> list[Column]:
+    """blocked_count and allowed_count from result; quarantined counts in neither."""
+    return [_count_where(F.col("result") == F.lit(value)).alias(name) for name, value in OUTCOME_VALUES.items()]
+
+
+def distinct_threat_types() -> list[Column]:
+    """The set of non-null threat types, whatever threat_detected says; its size is unique_threat_types."""
+    return [F.collect_set("threat_type").alias(THREAT_TYPE_SET)]
+
+
 def partial_metrics(labels: IndicatorLabels = DEFAULT_LABELS) -> list[Column]:
     """Aggregate columns that summarize raw events into a mergeable state.
 
     Matches are exact (case and spaces matter).  A null ``threat_detected`` is
     not a threat.  Severity and outcome counts include non-threat events.
     """
-    return (
-        [F.max("device_name").alias("device_name"),
-         F.count(F.lit(1)).alias("total_events"),
-         _count_where(F.col("threat_detected")).alias("threat_count")]
-        + [_count_where(F.col("severity") == F.lit(level)).alias(name) for name, level in SEVERITY_LEVELS.items()]
-        + [_count_where(F.col("result") == F.lit(value)).alias(name) for name, value in OUTCOME_VALUES.items()]
-        + indicator_metrics(labels)
-        + [F.collect_set("threat_type").alias(THREAT_TYPE_SET)]
-    )
+    return (device_activity() + threat_share() + severity_breakdown() + outcome_breakdown()
+            + indicator_metrics(labels) + distinct_threat_types())
 
 
 def merge_metrics() -> list[Column]:

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threatlens.operators.sequence import day_bucket, previous_value
+
 
 def instant(value: str | dt.datetime | Column) -> Column:
     """A timestamp literal from an ISO string (``Z`` or offset allowed) or a datetime."""
@@ -70,3 +72,17 @@ def stack_summaries(frames: dict[str, DataFrame], label_col: str = "summary_type
         tagged = frame.withColumn(label_col, F.lit(label))
         out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
     return out
+
+
+def with_previous_window(summary: DataFrame, metric: str = "threat_count", by: list[str] | None = None,
+                         order: list[Column] | None = None) -> DataFrame:
+    """Adds ``prev_<metric>`` and ``<metric>_change`` from the group's previous stored row.
+
+    "Previous" is the previous existing row in ``window_end`` order (ties by
+    threat_count, total_events), which may be much older than one slide.
+    Computed in bounded blocks, so one busy device never lands in one task.
+    """
+    by = by or ["device_id"]
+    order = order or [F.col("window_end"), F.col("threat_count"), F.col("total_events")]
+    out = previous_value(summary, by, order, metric, f"prev_{metric}", day_bucket("window_end"))
+    return out.withColumn(f"{metric}_change", F.col(metric) - F.col(f"prev_{metric}"))
