@@ -150,14 +150,27 @@ def sliding_summary(events: DataFrame, size: int = 5, slide: int = 1, time_col:
                     labels: IndicatorLabels = DEFAULT_LABELS) -> DataFrame:
     """Metrics per overlapping window of ``size`` minutes starting every ``slide`` minutes.
 
-    An event lies in ``size / slide`` windows.
+    An event lies in ``size / slide`` windows.  In batch, events are first
+    reduced to one partial state per group and slide-long bucket, and each
+    state is then merged into the windows that contain its bucket; the raw
+    events are neither copied nor shuffled per window.  On a stream each event
+    is assigned to its windows directly, so the watermark can close them.
     """
     ev = timed_events(events, time_col)
-    state = _window_state(ev, F.window(time_col, _minutes(size), _minutes(slide)), labels)
-    return finalize_metrics(state, [
-        F.lit(int(size)).cast("int").alias("window_duration_minutes"),
-        F.lit(int(slide)).cast("int").alias("slide_interval_minutes"),
-    ])
+    extra = [F.lit(int(size)).cast("int").alias("window_duration_minutes"),
+             F.lit(int(slide)).cast("int").alias("slide_interval_minutes")]
+    if events.isStreaming or size % slide:
+        state = _window_state(ev, F.window(time_col, _minutes(size), _minutes(slide)), labels)
+        return finalize_metrics(state, extra)
+    buckets = _window_state(ev, F.window(time_col, _minutes(slide)), labels)
+    back = F.explode(F.sequence(F.lit(0), F.lit(size // slide - 1)))
+    spread = (buckets.withColumn("_back", back)
+              .withColumn("_start", F.col("window_start") - F.make_dt_interval(mins=F.col("_back") * F.lit(slide)))
+              .drop("window_start", "window_end", "_back"))
+    state = (spread.groupBy(*GROUP_KEYS, F.col("_start").alias("window_start"))
+             .agg(*merge_metrics())
+             .withColumn("window_end", F.col("window_start") + F.make_dt_interval(mins=F.lit(int(size)))))
+    return finalize_metrics(state, extra)
 
 
 def cumulative_summary(events: DataFrame, step: int = 5, steps: int = 12, time_col: str = "event_time",
