@@ -163,14 +163,52 @@ def sliding_summary(events: DataFrame, size: int = 5, slide: int = 1, time_col:
         state = _window_state(ev, F.window(time_col, _minutes(size), _minutes(slide)), labels)
         return finalize_metrics(state, extra)
     buckets = _window_state(ev, F.window(time_col, _minutes(slide)), labels)
+    return finalize_metrics(sliding_state(buckets, size, slide), extra)
+
+
+def sliding_state(state: DataFrame, size: int = 5, slide: int = 1) -> DataFrame:
+    """Merges aligned partial states of ``slide``-minute (or finer, dividing) buckets into sliding windows."""
     back = F.explode(F.sequence(F.lit(0), F.lit(size // slide - 1)))
-    spread = (buckets.withColumn("_back", back)
-              .withColumn("_start", F.col("window_start") - F.make_dt_interval(mins=F.col("_back") * F.lit(slide)))
-              .drop("window_start", "window_end", "_back"))
-    state = (spread.groupBy(*GROUP_KEYS, F.col("_start").alias("window_start"))
-             .agg(*merge_metrics())
-             .withColumn("window_end", F.col("window_start") + F.make_dt_interval(mins=F.lit(int(size)))))
-    return finalize_metrics(state, extra)
+    spread = (state.withColumn("_bucket", _floor_time(F.col("window_start"), slide * 60))
+              .withColumn("_back", back)
+              .withColumn("_start", F.col("_bucket") - F.make_dt_interval(mins=F.col("_back") * F.lit(slide)))
+              .drop("window_start", "window_end", "_back", "_bucket"))
+    return (spread.groupBy(*GROUP_KEYS, F.col("_start").alias("window_start"))
+            .agg(*merge_metrics())
+            .withColumn("window_end", F.col("window_start") + F.make_dt_interval(mins=F.lit(int(size)))))
+
+
+def cumulative_state(state: DataFrame, step: int = 5, steps: int = 12) -> DataFrame:
+    """Merges aligned partial states of step-long (or finer, dividing) buckets into period-to-date steps."""
+    period_s = step * steps * 60
+    p = _floor_time(F.col("window_start"), period_s)
+    first_k = (F.floor((F.unix_micros("window_start") - F.unix_micros(p)) / F.lit(step * 60 * MICROS))
+               .cast("int") + F.lit(1))
+    expanded = (state.withColumn("period_start", p)
+                .withColumn("k", F.explode(F.sequence(first_k, F.lit(steps))))
+                .drop("window_start", "window_end"))
+    return (expanded.groupBy(*GROUP_KEYS, "period_start", "k")
+            .agg(*merge_metrics())
+            .withColumn("window_start", F.col("period_start"))
+            .withColumn("window_end", F.col("period_start") + F.make_dt_interval(mins=F.col("k") * F.lit(step))))
+
+
+def sliding_from_state(state: DataFrame, size: int = 5, slide: int = 1) -> DataFrame:
+    """The sliding summary table from fine partial states (see :func:`tumbling_state`)."""
+    return finalize_metrics(sliding_state(state, size, slide), [
+        F.lit(int(size)).cast("int").alias("window_duration_minutes"),
+        F.lit(int(slide)).cast("int").alias("slide_interval_minutes")])
+
+
+def cumulative_from_state(state: DataFrame, step: int = 5, steps: int = 12, min_threats: int = 3) -> DataFrame:
+    """The hour-to-date summary table from fine partial states (see :func:`tumbling_state`)."""
+    return burst_flags(finalize_metrics(cumulative_state(state, step, steps)), min_threats)
+
+
+def tumbling_from_state(state: DataFrame, minutes: int) -> DataFrame:
+    """A fixed-window summary table from finer aligned partial states."""
+    return finalize_metrics(rollup_state(state, minutes),
+                            [F.lit(int(minutes)).cast("int").alias("window_duration_minutes")])
 
 
 def cumulative_summary(events: DataFrame, step: int = 5, steps: int = 12, time_col: str = "event_time",
@@ -201,18 +239,7 @@ def cumulative_summary(events: DataFrame, step: int = 5, steps: int = 12, time_c
     else:
         # Batch: one state per step, expanded to the steps that contain it.
         step_state = _window_state(ev, F.window(time_col, _minutes(step)), labels)
-        p = _floor_time(F.col("window_start"), period_s)
-        first_k = (F.floor((F.unix_micros("window_start") - F.unix_micros(p)) / F.lit(step * 60 * MICROS))
-                   .cast("int") + F.lit(1))
-        expanded = (step_state
-                    .withColumn("period_start", p)
-                    .withColumn("k", F.explode(F.sequence(first_k, F.lit(steps))))
-                    .drop("window_start", "window_end"))
-        state = (expanded.groupBy(*GROUP_KEYS, "period_start", "k")
-                 .agg(*merge_metrics())
-                 .withColumn("window_start", F.col("period_start"))
-                 .withColumn("window_end", F.col("period_start")
-                             + F.make_dt_interval(mins=F.col("k") * F.lit(step))))
+        state = cumulative_state(step_state, step, steps)
     return burst_flags(finalize_metrics(state), min_threats)
 
 

@@ -240,8 +240,8 @@ def backfill_raw_and_summaries(envelopes: DataFrame, root: str, sizes=(5, 15, 30
 
     The batch counterpart of the live fan-out, for replaying weeks of records
     without holding their windows in stream state.  The raw table is written
-    once (partitioned by event date) and read back; every tumbling size comes
-    from one partial aggregation, the hour-to-date steps from 5-minute states.
+    once (partitioned by event date) and read back; it is then aggregated once
+    into per-minute partial states, from which every summary is merged.
     Returns the folder of each table written.
     """
     spark = envelopes.sparkSession
@@ -250,15 +250,13 @@ def backfill_raw_and_summaries(envelopes: DataFrame, root: str, sizes=(5, 15, 30
         raw_path)
     raw = tables.read_table(spark, raw_path, P.PLAIN_RAW_SCHEMA)
     out = {"raw_events": raw_path}
-    # Written once under the shared folder so that splitting it into one table
-    # per size does not recompute the aggregation.
-    stacked = materialize(W.stacked_tumbling_summaries(raw, sizes), spark, "stacked_tumbling")
-    for n in sizes:
-        name = tumbling_table_name(n)
-        tables.write_summary(stacked.where(F.col("window_duration_minutes") == n), f"{root}/{name}", replace=True)
-        out[name] = f"{root}/{name}"
-    for name, summary in [(sliding_table_name(5), W.sliding_summary(raw, 5, 1)),
-                          (session_table_name(5), W.cumulative_summary(raw, 5, 12))]:
+    # One scan and one shuffle of the raw table: per-minute partial states,
+    # written once; every summary is merged from them.
+    minute = materialize(W.tumbling_state(raw, 1), spark, "minute_states")
+    summaries = {tumbling_table_name(n): W.tumbling_from_state(minute, n) for n in sizes}
+    summaries[sliding_table_name(5)] = W.sliding_from_state(minute, 5, 1)
+    summaries[session_table_name(5)] = W.cumulative_from_state(minute, 5, 12)
+    for name, summary in summaries.items():
         tables.write_summary(summary, f"{root}/{name}", replace=True)
         out[name] = f"{root}/{name}"
     return out
