@@ -93,7 +93,9 @@ def test_batch_backfill_writes_raw_and_all_summaries(spark, tmp_path):
     assert len(written) == 7
     raw = ingest.raw_events_plain(envelopes)
     assert spark.read.parquet(written["raw_events"]).count() == raw.count()
-    hour = spark.read.parquet(written["threat_summary_tumbling_60min"])
-    assert spark_rows(hour.select(*W.tumbling_summary(raw, 60).columns))[1] == spark_rows(W.tumbling_summary(raw, 60))[1]
-    steps = spark.read.parquet(written["threat_sessions_5min_gap"])
-    assert steps.count() == W.cumulative_summary(raw).count()
+    direct = {f"threat_summary_tumbling_{n}min": W.tumbling_summary(raw, n) for n in (5, 15, 30, 60)}
+    direct["threat_summary_sliding_5min"] = W.sliding_summary(raw)
+    direct["threat_sessions_5min_gap"] = W.cumulative_summary(raw)
+    for name, want in direct.items():
+        got = spark.read.parquet(written[name])
+        assert spark_rows(got.select(*want.columns))[1] == spark_rows(want)[1], name
