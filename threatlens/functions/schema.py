@@ -1,4 +1,4 @@
-"""Schemas and column lists that form the data contract of the raw and summary tables."""
+"""Schemas and column lists of the raw and summary tables: the names and types every job relies on."""
 
 from __future__ import annotations
 
