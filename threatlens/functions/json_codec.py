@@ -52,6 +52,15 @@ def decode_event(text: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
         F.lit(None).cast(schema))
 
 
+def decode_object(text: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
+    """Struct of the event fields of text already known to hold a JSON object.
+
+    Skips the object test of :func:`decode_event`, which would parse the text a
+    second time after a filter on :func:`is_json_object`.
+    """
+    return F.from_json(text, schema)
+
+
 def event_fields(struct_col: str, fields: list[str] = EVENT_FIELDS) -> list[Column]:
     return [F.col(f"{struct_col}.{name}").alias(name) for name in fields]
 

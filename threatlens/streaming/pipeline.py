@@ -54,6 +54,22 @@ LINEAGE_RAW_SCHEMA = T.StructType(
 )
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keeps window state in RocksDB unless the session already chose a state store.
+
+    RocksDB holds open windows on executor disk instead of the JVM heap and
+    checkpoints them as changelogs, so a large fleet's open windows neither
+    press on garbage collection nor rewrite a full snapshot every batch.  A
+    resumed query keeps the store recorded in its checkpoint.
+    """
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def with_lateness(events: DataFrame, delay: str = "5 seconds", time_col: str = "event_time") -> DataFrame:
     """Declares a bounded-lateness watermark on the event time (parsed when absent)."""
     if time_col not in events.columns and time_col == "event_time":
@@ -146,6 +162,7 @@ def run_summaries(raw: DataFrame, layout: PipelineLayout, families: SummaryFamil
                   delay: str = "5 seconds", trigger: str | None = "30 seconds",
                   labels: IndicatorLabels = DEFAULT_LABELS) -> list[StreamingQuery]:
     """Starts one appending query per summary table."""
+    prefer_rocksdb_state(raw.sparkSession)
     queries = []
     for name, summary in summary_streams(raw, families, delay, labels=labels).items():
         queries.append(write_summary(summary, layout.table(name), layout.checkpoint(name), trigger))
@@ -198,6 +215,7 @@ def run_tumbling_stream(events: DataFrame, target: str, checkpoint: str, minutes
     Each window is appended once, when the watermark passes its end; events
     older than the watermark on arrival are dropped.
     """
+    prefer_rocksdb_state(events.sparkSession)
     summary = W.tumbling_summary(with_lateness(events, delay, time_col), minutes, time_col, labels)
     return write_summary(summary, target, checkpoint, trigger)
 
@@ -220,5 +238,6 @@ def run_brute_force_stream(events: DataFrame, target: str, checkpoint: str, min_
 
     Each alert is appended once, when its window closes.
     """
+    prefer_rocksdb_state(events.sparkSession)
     sliding = W.sliding_summary(with_lateness(events, delay), 5, 1)
     return stream_alerts(brute_force_alerts(sliding, min_failed=min_failed), target, checkpoint, trigger)
