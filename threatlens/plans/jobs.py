@@ -137,6 +137,11 @@ def multi_window_alerts_from_events(spark, data_dir, as_of=REPORT_AS_OF):
     return D.multi_window_alerts(W.sliding_summary(ev), W.cumulative_summary(ev), as_of)
 
 
+def threat_spikes_from_events(spark, data_dir):
+    """Spike detection over 5-minute windows summarized from the raw events, not read from stored rows."""
+    return D.threat_spikes(W.tumbling_summary(events(spark, data_dir), 5))
+
+
 def customer_period_rollup_from_events(spark, data_dir):
     return R.customer_period_rollup_from_events(events(spark, data_dir))
 

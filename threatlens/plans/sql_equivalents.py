@@ -324,16 +324,21 @@ SELECT customer_id, device_id, window_end, threats_per_minute, prev_threats_per_
             WHEN threats_per_minute < prev_threats_per_minute THEN 'falling' ELSE 'steady' END AS trend
 FROM p"""
 
-THREAT_SPIKES = f"""WITH {_T},
+def _spikes(source: str, cte: str) -> str:
+    return f"""WITH {cte},
 k AS (SELECT *,
         avg(threat_count::DOUBLE) OVER (PARTITION BY customer_id, device_id {_PREV_ORDER}
                                         ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING) AS trailing_mean,
         stddev_samp(threat_count::DOUBLE) OVER (PARTITION BY customer_id, device_id {_PREV_ORDER}
                                                 ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING) AS trailing_stddev
-      FROM t WHERE window_duration_minutes = 5)
+      FROM {source} WHERE window_duration_minutes = 5)
 SELECT customer_id, device_id, window_start, window_end, threat_count, trailing_mean, trailing_stddev
 FROM k WHERE trailing_stddev IS NOT NULL AND threat_count > trailing_mean + 3 * trailing_stddev"""
 
+
+THREAT_SPIKES = _spikes("t", _T)
+THREAT_SPIKES_FROM_EVENTS = _spikes("t", _T5)
+
 THREAT_PERCENTAGE_ALERTS = f"""WITH {_SL}
 SELECT customer_id, device_id, device_name, window_start, window_end, threat_count, threat_percentage
 FROM sl WHERE threat_percentage > 10.0"""
