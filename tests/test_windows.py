@@ -175,3 +175,29 @@ def test_stream_equals_batch(spark, edge_events, tmp_path, kind):
     q.awaitTermination()
     streamed = spark.read.parquet(out)
     assert spark_rows(streamed)[1] == spark_rows(fn(edge_events).select(*streamed.columns))[1]
+
+
+def test_arrival_time_sessions_split_at_exact_microseconds(spark):
+    # Made-up arrivals: gaps of exactly 300 s join, one microsecond more splits.
+    base = dt.datetime(2024, 1, 16, 9, 0, 0, 250_000)
+    steps_us = [0, 300_000_000, 300_000_001, 1_999_999, 1, 299_999_999, 600_000_000, 0]
+    times, t = [], base
+    for s in steps_us:
+        t = t + dt.timedelta(microseconds=s)
+        times.append(t)
+    rows = []
+    for device in ("d1", None):
+        for i, arrival in enumerate(times):
+            # The event's own text is unreadable on purpose: arrival sessions must not need it.
+            rows.append({"customer_id": "c", "device_id": device, "timestamp": "not a time" if i % 2 else None,
+                         "threat_detected": True, "kafka_timestamp": arrival})
+    out = W.session_summary(make_events(spark, rows), 300, time_col="kafka_timestamp")
+    got = sorted((r.device_id or "", r.window_start, r.window_end, r.total_events, r.session_duration_seconds)
+                 for r in out.collect())
+    expected = []
+    for device in ("d1", ""):
+        for start, last, n in brute_force_sessions(times, 300):
+            whole_seconds = (last - start) // dt.timedelta(seconds=1)
+            expected.append((device, start, last + dt.timedelta(seconds=300), n, whole_seconds))
+    assert got == sorted(expected)
+    assert len(expected) == 2 * 3

@@ -79,6 +79,11 @@ def arrival_time_cumulative_summary(spark: SparkSession, data_dir: str) -> DataF
     return W.cumulative_summary(events(spark, data_dir), 5, 12, time_col="kafka_timestamp")
 
 
+def arrival_time_gap_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inactivity sessions keyed on broker arrival time, split by more than five minutes between arrivals."""
+    return W.session_summary(events(spark, data_dir), 300, time_col="kafka_timestamp")
+
+
 def attack_indicators_by_labels(spark: SparkSession, data_dir: str,
                                 failed_login_types=("failed_login",),
                                 malware_types=("malware", "malware_execution"),

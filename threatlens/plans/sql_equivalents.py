@@ -75,11 +75,13 @@ ARRIVAL_TIME_TUMBLING_SUMMARY = _tumbling(5, _ARRIVALS)
 ARRIVAL_TIME_SLIDING_SUMMARY = _sliding(_ARRIVALS)
 ARRIVAL_TIME_CUMULATIVE_SUMMARY = _cumulative(_ARRIVALS)
 
-# Inactivity sessions: a new session where the gap to the previous event exceeds 300 s.
-_SESSIONS = f"""{_EVENTS},
+# Inactivity sessions: a new session where the gap to the previous event exceeds 300 s
+# (compared in microseconds, so sub-second arrival times split exactly).
+def _sessions(source: str = _EVENTS) -> str:
+    return f"""{source},
 f AS (SELECT *, CASE WHEN lag(event_time) OVER (PARTITION BY customer_id, device_id ORDER BY event_time) IS NULL
-                       OR epoch(event_time) - epoch(lag(event_time) OVER (PARTITION BY customer_id, device_id
-                                                                            ORDER BY event_time)) > 300
+                       OR epoch_us(event_time) - epoch_us(lag(event_time) OVER (PARTITION BY customer_id, device_id
+                                                                                  ORDER BY event_time)) > 300000000
                      THEN 1 ELSE 0 END AS is_new
       FROM ev WHERE event_time IS NOT NULL),
 g AS (SELECT *, sum(is_new) OVER (PARTITION BY customer_id, device_id ORDER BY event_time
@@ -87,11 +89,16 @@ g AS (SELECT *, sum(is_new) OVER (PARTITION BY customer_id, device_id ORDER BY e
 sessions AS (
   SELECT customer_id, device_id, max(device_name) AS device_name, min(event_time) AS window_start,
          max(event_time) + INTERVAL 300 SECOND AS window_end, {_METRICS},
-         CAST(epoch(max(event_time)) - epoch(min(event_time)) AS BIGINT) AS session_duration_seconds,
+         CAST(floor((epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1000000) AS BIGINT)
+           AS session_duration_seconds,
          (count(*) FILTER (WHERE threat_detected)) >= 3 AS event_burst_detected
   FROM g GROUP BY customer_id, device_id, sid)"""
 
+
+_SESSIONS = _sessions()
+
 GAP_SESSION_SUMMARY = f"WITH {_SESSIONS} SELECT * FROM sessions"
+ARRIVAL_TIME_GAP_SESSION_SUMMARY = f"WITH {_sessions(_ARRIVALS)} SELECT * FROM sessions"
 
 _RATIO = "floor((threat_count * 20000 + total_events) / (2 * total_events)) / 100.0"
 
