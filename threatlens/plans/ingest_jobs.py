@@ -126,7 +126,7 @@ def backfill_raw_events_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrites the landed raw events into a new plain table partitioned by event date."""
     run = new_run_folder(spark, "backfill_raw_events_plain")
     plain = ingest.backfill_plain(_table(spark, data_dir, "endpoint_events"))
-    plain.write.mode("errorifexists").partitionBy(*DATE_PARTITION_COLUMNS).parquet(f"{run}/raw_events")
+    tables.write_partitioned(plain, f"{run}/raw_events", DATE_PARTITION_COLUMNS)
     return tables.read_table(spark, f"{run}/raw_events", P.PLAIN_RAW_SCHEMA).select(*PLAIN_RAW_COLUMNS)
 
 
@@ -187,7 +187,7 @@ def raw_events_for_customer_days(spark: SparkSession, data_dir: str, customer_id
     """
     run = new_run_folder(spark, "raw_events_for_customer_days")
     raw = ingest.with_date_parts(_table(spark, data_dir, "endpoint_events"), "event_timestamp")
-    raw.write.mode("errorifexists").partitionBy(*DATE_PARTITION_COLUMNS).parquet(f"{run}/raw_events")
+    tables.write_partitioned(raw, f"{run}/raw_events", DATE_PARTITION_COLUMNS)
     found = tables.read_raw_events(spark, f"{run}/raw_events", customer_id, dates, P.LINEAGE_RAW_SCHEMA)
     return found.select(*RAW_COLUMNS)
 
@@ -225,7 +225,7 @@ def unparseable_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the raw rows whose event time cannot be read to a quarantine table and returns it."""
     run = new_run_folder(spark, "unparseable_event_times")
     bad = ingest.unparseable_event_times(_table(spark, data_dir, "endpoint_events"))
-    bad.write.mode("errorifexists").partitionBy("reason").parquet(f"{run}/quarantine")
+    tables.write_partitioned(bad, f"{run}/quarantine", ["reason"])
     return spark.read.parquet(f"{run}/quarantine").select(
         "kafka_partition", "kafka_offset", "customer_id", "device_id", "timestamp", "reason")
 
@@ -246,8 +246,7 @@ def backfill_raw_and_summaries(envelopes: DataFrame, root: str, sizes=(5, 15, 30
     """
     spark = envelopes.sparkSession
     raw_path = f"{root}/raw_events"
-    ingest.raw_events_plain(envelopes).write.mode("errorifexists").partitionBy(*DATE_PARTITION_COLUMNS).parquet(
-        raw_path)
+    tables.write_partitioned(ingest.raw_events_plain(envelopes), raw_path, DATE_PARTITION_COLUMNS)
     raw = tables.read_table(spark, raw_path, P.PLAIN_RAW_SCHEMA)
     out = {"raw_events": raw_path}
     # One scan and one shuffle of the raw table: per-minute partial states,

@@ -80,21 +80,41 @@ def spread_by(df: DataFrame, column: str, spread: int | None, salt_col: str = "d
     return df.repartition(F.col(column), salt)
 
 
+def rebalanced(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Routes rows by ``columns`` for a partitioned batch write, leaving task sizes to adaptive execution.
+
+    Adaptive execution merges small routes and splits a large one (a busy date
+    or customer) into tasks of the advisory partition size, so each output
+    partition gets a few files of a useful size however the rows are skewed,
+    instead of one file per input task and partition value.  Streaming
+    micro-batches are not re-planned adaptively; streams use :func:`spread_by`.
+    """
+    return df.hint("rebalance", *columns)
+
+
+def write_partitioned(df: DataFrame, target: str, partition_cols: list[str], mode: str = "errorifexists",
+                      format: str = "parquet") -> None:
+    """Batch write of a folder partitioned by ``partition_cols``, rebalanced first."""
+    rebalanced(df, partition_cols).write.mode(mode).format(format).partitionBy(*partition_cols).save(target)
+
+
 def write_summary(summary: DataFrame, target: str, checkpoint: str | None = None,
                   trigger: str | None = "30 seconds", format: str = "parquet",
                   replace: bool = False, spread: int | None = 4) -> StreamingQuery | None:
     """Appends summary rows partitioned by customer; a stream emits each window once, when closed.
 
-    Rows are routed so that each customer is written by at most ``spread``
-    tasks per batch.  In batch, ``replace=True`` overwrites the table instead
-    of appending.
+    A stream routes rows so that each customer is written by at most ``spread``
+    tasks per micro-batch; a batch write is rebalanced by customer, so adaptive
+    execution splits a busy customer over several tasks.  In batch,
+    ``replace=True`` overwrites the table instead of appending.
     """
-    summary = spread_by(summary, "customer_id", spread)
     if summary.isStreaming:
+        summary = spread_by(summary, "customer_id", spread)
         if checkpoint is None:
             raise ValueError("a streaming summary needs a checkpoint location")
         return append_stream(summary, target, checkpoint, ["customer_id"], trigger, format)
-    writer = summary.write.mode("overwrite" if replace else "append").partitionBy("customer_id").format(format)
+    writer = (rebalanced(summary, ["customer_id"]).write.mode("overwrite" if replace else "append")
+              .partitionBy("customer_id").format(format))
     if is_path(target):
         writer.save(target)
     else:
@@ -105,7 +125,7 @@ def write_summary(summary: DataFrame, target: str, checkpoint: str | None = None
 def append_batch(df: DataFrame, target: str, partition_cols: list[str] | None = None,
                  format: str = "parquet") -> tuple[DataFrame, int]:
     """Appends a frame (creating the table when absent), then reads it back and counts its rows."""
-    writer = df.write.mode("append").format(format)
+    writer = (rebalanced(df, partition_cols) if partition_cols else df).write.mode("append").format(format)
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     spark = df.sparkSession
