@@ -10,13 +10,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlens.llm import html_text, packing, quality_model, quality_rules, simhash, token_files
+from threatlens.llm import html_text, packing, quality_model, quality_rules, repeats, simhash, token_files, vector_links
 from threatlens.llm.statistics import text_statistics
 from threatlens.sources.storage import materialize, new_run_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PACKED_END, STORED_END = 2, 1
 SIMHASH_WORDS, SIMHASH_BITS = 3, 2
+LEAST_COSINE = 0.93
+REPEATED_BYTES = 200
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +74,15 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every web page's main text without menus, notices, forms, comments and markup."""
     return (_table(spark, folder, "pages").select("page_id", "url", html_text.extract_text("html").alias("text"))
             .withColumn("n_chars", F.length("text").cast("bigint")))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's number of links within its label at a cosine of 0.93 or more, its group and whether it stays."""
+    return vector_links.near_duplicate_vectors(_table(spark, folder, "embeddings"), LEAST_COSINE)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without byte strings of 200 bytes that occur twice or more in the corpus."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return (repeats.without_repeats(docs, REPEATED_BYTES)
+            .select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256")))
