@@ -82,13 +82,16 @@ def quality_limits(stats: DataFrame) -> DataFrame:
 def judge(docs: DataFrame, text_col: str = "text", keep_text: bool = True) -> DataFrame:
     """``docs`` with the struct ``s`` (statistics) and the booleans ``base_failed`` and ``kept``.
 
-    Without ``keep_text`` the text column is left out, so that texts are not written on the way.
+    Without ``keep_text`` the text column is left out and texts are measured once; with it they are measured twice,
+    for the limits and for the result, rather than written on the way.
     ``docs`` has lang and source, either of which may be null: null is a language or source of its own.
     A null or empty text has no words and fails the base rule.
     """
     measured = docs.withColumn("s", text_statistics(text_col)).withColumn("base_failed", base_failed())
-    measured = materialize(measured if keep_text else measured.drop(text_col), docs.sparkSession, "quality-rules")
-    limits = quality_limits(measured.where(~F.col("base_failed")))
+    if not keep_text:
+        measured = materialize(measured.drop(text_col), docs.sparkSession, "quality-rules")
+    limits = materialize(quality_limits(measured.select("lang", "source", "s", "base_failed").where(~F.col("base_failed"))),
+                         docs.sparkSession, "quality-rules")
     within = reduce(Column.__and__, [_ratio(m).between(F.col(f"low.{m}"), F.col(f"high.{m}")) for m in MEASURES])
     return (measured.join(limits.withColumnsRenamed({"lang": "of_lang", "source": "of_source"}),
                           F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")

@@ -10,11 +10,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlens.llm import html_text, packing, quality_model, quality_rules, repeats, simhash, token_files, vector_links
+from threatlens.llm import (html_text, lm_scores, packing, pieces, quality_model, quality_rules, repeats, simhash, token_files,
+                            vector_links)
 from threatlens.llm.statistics import text_statistics
 from threatlens.sources.storage import materialize, new_run_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 PACKED_END, STORED_END = 2, 1
 SIMHASH_WORDS, SIMHASH_BITS = 3, 2
 LEAST_COSINE = 0.93
@@ -86,3 +88,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return (repeats.without_repeats(docs, REPEATED_BYTES)
             .select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256")))
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids and whether they decode to its text again."""
+    return pieces.documents_by_pieces(spark, _table(spark, folder, "documents"), _tokenizer(PIECE_TOKENIZER))
+
+
+def likeness_to_good_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's losses in a model of documents labelled good and harmless and in one of all documents."""
+    labels = (_table(spark, folder, "labels").groupBy("doc_id")
+              .agg((F.min("quality") == 1).alias("good"), (F.max("toxic") == 0).alias("harmless")))
+    docs = materialize(_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id", "left"), spark, "lm-scores")
+    return lm_scores.cross_entropy_difference(docs, F.col("good") & F.col("harmless")).select("doc_id", "lm.*")
