@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from threatlens.sources.storage import materialize
 
 HEAD = 32
-CROWD = 1000
+CROWD = 16_000  # their windows fill about 100 MB
 BLOCK = 1 << 20
 _PLACE_BITS = 21
 _SPAN = 1 << 20  # a span is packed as start * _SPAN + length
