@@ -1,7 +1,7 @@
 """Token ids of texts by a tokenizer file, with one lookup for each word.
 
 The tokenizer never joins characters across a space, so the ids of a text are
-those of its space-separated parts in order.  Parts repeat a lot; each task
+those of its space-separated parts in order.  Parts repeat a lot; a worker
 encodes a different part once and then looks it up.
 """
 
@@ -10,44 +10,76 @@ from __future__ import annotations
 import os
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 400_000
-LONGEST_KNOWN = 48
-AT_ONCE = 4096
+KNOWN_WORDS = 1_000_000  # about 200 MB
+LONGEST_KNOWN = 40
+AT_ONCE = 1000
+BORDER = "^"  # encoded between words, where one id shows that it stands alone
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that treats spaces as borders; ids come as little-endian unsigned 32-bit bytes."""
+    """Encodes texts with a tokenizer that treats spaces as borders, lower-cases, and parts letters from full stops and commas.
+
+    Ids come as little-endian unsigned 32-bit bytes.
+    """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        border = self._alone(BORDER)
+        self.border = border[0] if len(border) == 1 else None
+        self.marks = {mark: np.array(self._alone(mark), dtype="<u4").tobytes() for mark in ".,"}
         self.known: dict[str, bytes] = {"": b""}
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        out = []
-        for at in range(0, len(words), AT_ONCE):
-            for e in self.tokenizer.encode_batch_fast(words[at:at + AT_ONCE], add_special_tokens=False):
-                out.append(b"".join([i.to_bytes(4, "little") for i in e.ids]))
-        return out
+    def _alone(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _encode(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words, many at a time; those that hold the border or a special token are encoded alone."""
+        plain = [w for w in words if self.border is not None and BORDER not in w and not any(s in w for s in self.special)]
+        groups = [plain[at:at + AT_ONCE] for at in range(0, len(plain), AT_ONCE)]
+        found = {}
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(
+                [f" {BORDER} ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(encoded.ids, dtype="<u4")
+            cuts = np.flatnonzero(ids == self.border)
+            data = ids.tobytes()
+            found.update(zip(group, [data[4 * a:4 * b] for a, b in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)])]))
+        for word in set(words) - found.keys() if len(found) < len(words) else ():
+            found[word] = np.array(self._alone(word), dtype="<u4").tobytes()
+        return found
+
+    def _learn(self, new: list[str]) -> dict[str, bytes]:
+        """Ids of unknown words, each reduced to its letters in lower case where that is safe."""
+        known, stems = self.known, {}
+        for word in new:
+            mark = word[-1] if word[-1] in self.marks and word[-2:-1].isalpha() else ""
+            stem = word[:-1] if mark else word
+            if "A" <= stem[0] <= "Z":
+                stem = stem[0].lower() + stem[1:]
+            stems[word] = stem, mark
+        found = self._encode([s for s in {s for s, _ in stems.values()} if s not in known])
+        known.update((s, ids) for s, ids in found.items() if len(s) <= LONGEST_KNOWN)
+        return {word: (found[s] if s in found else known[s]) + (self.marks[m] if m else b"") for word, (s, m) in stems.items()}
 
     def ids(self, text: str) -> bytes:
         """The ids of one text, without special tokens."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {"": b""}
         words = text.replace("\n", " ").split(" ")
         known = self.known
         new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > KNOWN_WORDS:
-                known.clear()
-                known[""] = b""
-                new = [w for w in set(words) if w not in known]
-            found = dict(zip(new, self._encode(new)))
-            known.update({w: i for w, i in found.items() if len(w) <= LONGEST_KNOWN})
-            if len(known) <= KNOWN_WORDS and max(map(len, new)) <= LONGEST_KNOWN:
-                return b"".join([known[w] for w in words])
-            return b"".join([found[w] if w in found else known[w] for w in words])
-        return b"".join([known[w] for w in words])
+        if not new:
+            return b"".join([known[w] for w in words])
+        found = self._learn(new)
+        if max(map(len, new)) <= LONGEST_KNOWN:
+            known.update(found)
+            return b"".join([known[w] for w in words])
+        known.update((w, ids) for w, ids in found.items() if len(w) <= LONGEST_KNOWN)
+        return b"".join([found[w] if w in found else known[w] for w in words])
 
 
 @lru_cache(maxsize=1)
