@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 1_000_000  # about 200 MB
+KNOWN_WORDS = 700_000  # about 150 MB
 LONGEST_KNOWN = 40
 AT_ONCE = 1000
 BORDER = "^"  # encoded between words, where one id shows that it stands alone
@@ -39,7 +39,11 @@ class WordEncoder:
 
     def _encode(self, words: list[str]) -> dict[str, bytes]:
         """Ids of words, many at a time; those that hold the border or a special token are encoded alone."""
-        plain = [w for w in words if self.border is not None and BORDER not in w and not any(s in w for s in self.special)]
+        apart = [BORDER, *self.special]
+        joined = " ".join(words)
+        plain = words if not any(s in joined for s in apart) else [w for w in words if not any(s in w for s in apart)]
+        if self.border is None:
+            plain = []
         groups = [plain[at:at + AT_ONCE] for at in range(0, len(plain), AT_ONCE)]
         found = {}
         for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(
