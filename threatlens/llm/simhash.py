@@ -67,7 +67,9 @@ def _ball(radius: int) -> list[int]:
 def close_fingerprints(fingerprints: DataFrame, max_bits: int, column: str = "fingerprint") -> DataFrame:
     """All pairs (a, b), a < b, of different fingerprints at ``max_bits`` or fewer differing bits."""
     masks = F.array(*map(F.lit, _ball((max_bits + 1) // 2)))
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     met = (fingerprints.select(F.col(column).alias("f")).where("f is not null").distinct()
+           .repartition(tasks, F.xxhash64("f"))  # a fixed number, as each row is about to become many
            .select("f", F.explode(F.transform(masks, lambda m: F.col("f").bitwiseXOR(m))).alias("middle"))
            .groupBy("middle").agg(F.array_sort(F.collect_list("f")).alias("fs")).where(F.size("fs") > 1))
     pairs = met.select(F.explode(F.expr(
