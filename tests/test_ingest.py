@@ -146,3 +146,31 @@ def test_batch_files_match_python_decoder(spark):
         items = doc if isinstance(doc, list) else [doc] if isinstance(doc, dict) else []
         expected += sum(isinstance(x, dict) for x in items)
     assert ingest.batch_file_events(batches).count() == expected > 0
+
+
+# Payloads made up for the tests: what is one complete JSON object, and the reason where it isn't.
+@pytest.mark.parametrize("text, problem", [
+    ('{"a":1}', None), (' {"a":1} \n', None), ("{}", None), ('{"a":1,"a":2}', None),
+    ('{"a":1} junk', "not_json"), ("{'a':1}", "not_json"), ('{"a":1}{"b":2}', "not_json"), ('{"a":1},{"b":2}', "not_json"),
+    ('[{"a":1}]', "not_object"), ("null", "not_object"), ("12", "not_object"), ("", "not_json"), ('{"a":', "not_json")])
+def test_only_complete_objects_are_events(spark, text, problem):
+    row = spark.createDataFrame([(text,)], "value string").select(payload_problem("value").alias("p")).first()
+    assert row.p == problem
+
+
+def test_batch_files_keep_events_with_repeated_keys_and_skip_broken_bodies(spark):
+    bodies = ['[{"customer_id":"a","customer_id":"b"},3,{"customer_id":"c"}]', '[{"customer_id":"a"}] junk', '{"customer_id":"d"}',
+              "[]", "", '[{"customer_id":"a"},{"cust', None]
+    batches = spark.createDataFrame([(i, "f", b) for i, b in enumerate(bodies)], "batch_id long, file_name string, body string")
+    found = ingest.batch_file_events(batches).select("batch_id", "position", "customer_id").collect()
+    assert sorted(map(tuple, found)) == [(0, 1, "b"), (0, 3, "c"), (2, 1, "d")]
+
+
+def test_only_text_fields_count_as_text(spark):
+    rows = spark.createDataFrame([('{"build":7}',), ('{"build":"7"}',), ('{"build":{"a":1}}',), ("{}",)], "value string")
+    assert [r[0] for r in rows.select(ingest.only_text("value", "build")).collect()] == [None, "7", None, None]
+
+
+@pytest.mark.parametrize("text", ["2024-01-16t10:30:00Z", "2024-01-16T10:30:00z"])
+def test_event_times_need_upper_case_letters(spark, text):
+    assert spark.createDataFrame([(text,)], "t string").select(parse_event_time("t")).first()[0] is None

@@ -18,7 +18,8 @@ EVENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 def parse_event_time(text: Column | str = "timestamp") -> Column:
     """Timestamp of an event's text, or null when it is not in the producer format."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.try_to_timestamp(col, F.lit(EVENT_TIME_PATTERN))
+    upper = (F.substring(col, 11, 1) == "T") & (F.substring(col, 20, 1) == "Z")  # the pattern's literals match any case
+    return F.try_to_timestamp(F.when(upper, col), F.lit(EVENT_TIME_PATTERN))
 
 
 def calendar_parts(time_col: str, prefix: str = "event_") -> dict[str, Column]:

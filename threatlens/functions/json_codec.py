@@ -26,9 +26,15 @@ def payload_text(value: Column | str = "value") -> Column:
     return col.cast("string")
 
 
+def is_one_document(text: Column) -> Column:
+    """True when the text is one JSON document with nothing after it: alone in an array it is the only element."""
+    return F.coalesce(F.is_valid_utf8(text) & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text is valid UTF-8 holding one complete JSON object."""
-    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text is valid UTF-8 holding one complete JSON object, with double quotes."""
+    fields = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"})
+    return is_one_document(text) & fields.isNotNull()
 
 
 def payload_problem(value: Column | str = "value") -> Column:
@@ -39,7 +45,7 @@ def payload_problem(value: Column | str = "value") -> Column:
     """
     raw = F.col(value) if isinstance(value, str) else value
     text = payload_text(raw)
-    valid_json = F.is_valid_utf8(text) & F.try_parse_json(text).isNotNull()
+    valid_json = is_one_document(text) & F.try_parse_json(text).isNotNull()
     return (F.when(raw.isNull(), F.lit(NULL_VALUE))
             .when(is_json_object(text), F.lit(None).cast("string"))
             .when(valid_json, F.lit(NOT_OBJECT))

@@ -23,6 +23,7 @@ from threatlens.functions.json_codec import (
     encode_key,
     event_fields,
     is_json_object,
+    is_one_document,
     payload_problem,
     payload_text,
 )
@@ -155,18 +156,23 @@ def batch_file_events(batches: DataFrame) -> DataFrame:
     truncated text, other top-level values) gives no rows.  Elements are
     decoded with the same declared schema and rules as wire payloads.
     """
-    doc = F.try_parse_json(F.col("body"))
-    kind = F.schema_of_variant(doc)
-    elements = (F.when(F.startswith(kind, F.lit("ARRAY")), F.try_variant_get(doc, "$", "array<variant>"))
-                .when(F.startswith(kind, F.lit("OBJECT")), F.array(doc)))
+    body = F.col("body")
+    elements = (F.when(is_json_object(body), F.array(body))
+                .when(is_one_document(body), F.from_json(body, "array<string>")))  # each element's own text
     items = (batches.select("batch_id", "file_name", F.posexplode(elements).alias("pos", "item"))
-             .where(F.startswith(F.schema_of_variant("item"), F.lit("OBJECT"))))
-    decoded = items.withColumn("_event", F.from_json(F.to_json("item"), BATCH_SCHEMA))
+             .where(is_json_object(F.col("item"))))
+    decoded = items.withColumn("_event", decode_object(F.col("item"), BATCH_SCHEMA))
     return decoded.select(
         "batch_id", "file_name", (F.col("pos") + 1).cast("int").alias("position"),
         *event_fields("_event", BATCH_FIELDS), parse_event_time(F.col("_event.timestamp")).alias("event_time"))
 
 
+def only_text(value: str, field: str) -> Column:
+    """A payload's field if it is a JSON string, else null; numbers and other values have no text of their own."""
+    found = F.from_json(payload_text(value), f"{field} variant")[field]
+    return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(found, "$", "string"))
+
+
 def raw_columns(df: DataFrame) -> DataFrame:
     """The 27 columns of the landed raw table, in table order."""
     return df.select(*RAW_COLUMNS)

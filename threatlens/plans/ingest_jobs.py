@@ -39,6 +39,7 @@ from threatlens.sources.topic import publish_records, read_event_stream
 from threatlens.streaming import pipeline as P
 
 SNAPSHOT_AS_OF = "2026-03-15T00:00:00Z"
+LATENESS = "4 days"  # devices that were offline report up to three days late
 INVESTIGATED_CUSTOMER = "cust_00001"
 INVESTIGATED_DATES = (dt.date(2026, 3, 10), dt.date(2026, 3, 12))
 
@@ -53,6 +54,9 @@ def envelope_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_event_stream(spark, data_dir, file_name="event_envelopes.parquet")
 
 
+# A column of every table, to count rows of tables that may have none yet.
+_ANY_TABLE = "device_id string"
+
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
@@ -97,13 +101,13 @@ def fan_out_raw_and_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     when the input ends stay in the checkpointed state, as on a live stream.
     """
     layout = P.resume_layout(new_run_folder(spark, "fan_out_raw_and_summaries"))
-    qs = P.run_pipeline(spark, envelope_stream(spark, data_dir), layout, delay="5 seconds",
+    qs = P.run_pipeline(spark, envelope_stream(spark, data_dir), layout, delay=LATENESS,
                         trigger="available_now", wait_for_raw=True)
     P.await_all(qs)
     names = ["raw_events"] + P.summary_table_names(P.SummaryFamilies())
     counts = None
     for name in names:
-        c = spark.read.parquet(layout.table(name)).agg(F.count(F.lit(1)).alias("rows")).select(
+        c = spark.read.schema(_ANY_TABLE).parquet(layout.table(name)).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.col("rows"))
         counts = c if counts is None else counts.unionByName(c)
     return counts
@@ -119,7 +123,7 @@ def threat_percentage_alerts(spark: SparkSession, data_dir: str, threshold: floa
     q = P.stream_alerts(percentage_alerts(summaries, threshold), f"{run}/alerts", f"{run}/checkpoints/alerts",
                         trigger="available_now")
     P.await_all([q])
-    return spark.read.parquet(f"{run}/alerts")
+    return spark.read.schema(percentage_alerts(summaries, threshold).schema).parquet(f"{run}/alerts")
 
 
 def backfill_raw_events_plain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,6 +210,7 @@ def append_with_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     envelopes = _table(spark, data_dir, "event_envelopes").withColumnsRenamed(
         {"timestamp": "kafka_timestamp", "partition": "kafka_partition", "offset": "kafka_offset"})
     parsed = (ingest.parse_valid_events(envelopes, schema)
+              .withColumn("agent_build", ingest.only_text("value", "agent_build"))
               .withColumn("processing_timestamp", F.current_timestamp())
               .select(*RAW_COLUMNS, "agent_build"))
     return maintenance.append_with_new_columns(parsed, target)
@@ -226,7 +231,7 @@ def unparseable_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "unparseable_event_times")
     bad = ingest.unparseable_event_times(_table(spark, data_dir, "endpoint_events"))
     tables.write_partitioned(bad, f"{run}/quarantine", ["reason"])
-    return spark.read.parquet(f"{run}/quarantine").select(
+    return spark.read.schema(bad.schema).parquet(f"{run}/quarantine").select(
         "kafka_partition", "kafka_offset", "customer_id", "device_id", "timestamp", "reason")
 
 
@@ -267,7 +272,7 @@ def backfill_raw_and_summaries_job(spark: SparkSession, data_dir: str) -> DataFr
     written = backfill_raw_and_summaries(_table(spark, data_dir, "event_envelopes"), run)
     counts = None
     for name, path in written.items():
-        c = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+        c = spark.read.schema(_ANY_TABLE).parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.col("rows"))
         counts = c if counts is None else counts.unionByName(c)
     return counts
