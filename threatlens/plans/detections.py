@@ -17,6 +17,10 @@ from threatlens.operators.sequence import day_bucket, null_safe_join, over_prece
 from threatlens.operators.windows import session_event_index, timed_events
 
 
+# After the column that a report sorts by, so that many equal values spread over sort ranges and the order is fixed.
+TIES = ("customer_id", "device_id", "window_end")
+
+
 def current_threat_levels(sliding: DataFrame, as_of, lookback_minutes: int = 10, k: int = 20) -> DataFrame:
     """The ``k`` windows with the highest threat share among those closed in the last minutes."""
     recent = scope_windows(sliding, as_of, lookback_minutes)
@@ -33,7 +37,7 @@ def campaign_investigation(sessions: DataFrame, min_threats: int = 10, with_keys
     cols = (GROUP_KEYS if with_keys else []) + [
         "device_name", "window_start", "window_end", "session_duration_seconds", "total_events",
         "threat_count", "event_burst_detected", "unique_threat_types"]
-    return rows.orderBy(F.col("session_duration_seconds").desc()).select(*cols)
+    return rows.orderBy(F.col("session_duration_seconds").desc(), *TIES).select(*cols)
 
 
 def sla_violations(hourly: DataFrame, customer_id: str, max_threats: int = 100) -> DataFrame:
@@ -41,7 +45,7 @@ def sla_violations(hourly: DataFrame, customer_id: str, max_threats: int = 100)
     rows = scope_windows(hourly, customer_id=customer_id, duration_minutes=60)
     rows = rows.where(F.col("threat_count") > F.lit(max_threats))
     status = F.when(F.col("threat_count") > F.lit(max_threats), F.lit("SLA VIOLATED")).otherwise(F.lit("OK"))
-    return rows.orderBy(F.col("threat_count").desc()).select(
+    return rows.orderBy(F.col("threat_count").desc(), *TIES).select(
         "device_id", "device_name", "window_start", "threat_count", status.alias("sla_status"))
 
 
@@ -103,7 +107,7 @@ def attack_campaigns(sessions: DataFrame, min_threats: int = 3, max_duration_sec
     rows = sessions.where((F.col("threat_count") >= F.lit(min_threats))
                           & (F.col("session_duration_seconds") <= F.lit(max_duration_seconds))
                           & F.col("event_burst_detected"))
-    return rows.orderBy(F.col("threat_count").desc(), F.col("session_duration_seconds")).select(
+    return rows.orderBy(F.col("threat_count").desc(), F.col("session_duration_seconds"), *TIES).select(
         "customer_id", "device_id", "device_name",
         F.col("window_start").alias("campaign_start"), F.col("window_end").alias("campaign_end"),
         "session_duration_seconds", "threat_count", "unique_threat_types", "malware_count",
@@ -126,7 +130,7 @@ def insider_threats(sessions: DataFrame, max_duration_seconds: int = 180, min_ra
                           & (F.col("session_duration_seconds") < F.lit(max_duration_seconds))
                           & (F.col("total_events") > 0))
     rows = rows.withColumn("threat_ratio", threat_ratio()).where(F.col("threat_ratio") > F.lit(min_ratio))
-    return rows.orderBy(F.col("threat_ratio").desc()).select(
+    return rows.orderBy(F.col("threat_ratio").desc(), *TIES).select(
         "customer_id", "device_id", "device_name",
         F.col("window_start").alias("session_start"), F.col("window_end").alias("session_end"),
         "session_duration_seconds", "total_events", "threat_count", "data_exfiltration_count", "threat_ratio")
@@ -138,7 +142,7 @@ def incident_reports(sessions: DataFrame, as_of, lookback_minutes: int = 24 * 60
     rows = rows.where(F.col("threat_count") > 0)
     grade = (F.when(F.col("threat_count") >= 5, F.lit("CRITICAL"))
              .when(F.col("threat_count") >= 3, F.lit("HIGH")).otherwise(F.lit("MEDIUM")))
-    return rows.orderBy(F.col("threat_count").desc()).select(
+    return rows.orderBy(F.col("threat_count").desc(), *TIES).select(
         "customer_id", "device_id", "device_name",
         F.col("window_start").alias("incident_start"), F.col("window_end").alias("incident_end"),
         F.col("session_duration_seconds").alias("incident_duration"),

@@ -186,11 +186,12 @@ def raw_events_for_customer_days(spark: SparkSession, data_dir: str, customer_id
                                  dates=INVESTIGATED_DATES) -> DataFrame:
     """One customer's raw events on some event dates, read through date-partition pruning.
 
-    The landed events are first laid out by event date (as the raw stream
+    The customer's events are first laid out by event date (as the raw stream
     writes them); the read then filters on the partition columns.
     """
     run = new_run_folder(spark, "raw_events_for_customer_days")
-    raw = ingest.with_date_parts(_table(spark, data_dir, "endpoint_events"), "event_timestamp")
+    raw = ingest.with_date_parts(_table(spark, data_dir, "endpoint_events").where(F.col("customer_id") == customer_id),
+                                 "event_timestamp")
     tables.write_partitioned(raw, f"{run}/raw_events", DATE_PARTITION_COLUMNS)
     found = tables.read_raw_events(spark, f"{run}/raw_events", customer_id, dates, P.LINEAGE_RAW_SCHEMA)
     return found.select(*RAW_COLUMNS)

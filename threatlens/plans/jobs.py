@@ -15,13 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlens.functions.event_time import use_utc
+from threatlens.functions.event_time import EVENT_TIME_PATTERN, use_utc
 from threatlens.functions.metrics import IndicatorLabels
 from threatlens.functions.schema import SESSION_COLUMNS, SLIDING_COLUMNS, SUMMARY_COLUMNS, TUMBLING_COLUMNS
 from threatlens.operators import windows as W
-from threatlens.operators.relational import stack_summaries
+from threatlens.operators.relational import instant, minutes_before, stack_summaries
 from threatlens.plans import detections as D
 from threatlens.plans import reports as R
+from threatlens.sources.storage import materialize
 
 REPORT_AS_OF = "2026-03-28T12:00:00Z"
 REPORT_CUSTOMER = "cust_00001"
@@ -37,6 +38,19 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "endpoint_events")
 
 
+def recent_events(spark: SparkSession, data_dir: str, as_of, days: float) -> DataFrame:
+    """The events that can lie in windows or sessions of the last ``days`` days before ``as_of``.
+
+    Readable event times sort as text, so the range reaches the scan.  It starts an hour early: windows last up to an
+    hour, and an event within the gap before a session shows that the session began earlier.
+    """
+    end = instant(as_of)
+    def text(t):
+        return F.date_format(t, EVENT_TIME_PATTERN)
+    return events(spark, data_dir).where(
+        F.col("timestamp").between(text(minutes_before(end, round(days * 1440) + 60)), text(end)))
+
+
 # ------------------------------------------------------------ summaries from raw events
 
 def tumbling_summary_5min(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +115,7 @@ def approx_hourly_devices_monitored(spark: SparkSession, data_dir: str) -> DataF
 # ------------------------------------------------------------ reports on raw events
 
 def device_risk_from_events(spark, data_dir, as_of=REPORT_AS_OF):
-    return R.device_risk(W.tumbling_summary(events(spark, data_dir), 15), as_of)
+    return R.device_risk(W.tumbling_summary(recent_events(spark, data_dir, as_of, 1), 15), as_of)
 
 
 def sla_violations_from_events(spark, data_dir, customer_id=REPORT_CUSTOMER):
@@ -110,41 +124,41 @@ def sla_violations_from_events(spark, data_dir, customer_id=REPORT_CUSTOMER):
 
 
 def hourly_compliance_from_events(spark, data_dir, as_of=REPORT_AS_OF):
-    return R.hourly_compliance(W.tumbling_summary(events(spark, data_dir), 60), as_of)
+    return R.hourly_compliance(W.tumbling_summary(recent_events(spark, data_dir, as_of, 8), 60), as_of)
 
 
 def daily_threat_trend_from_events(spark, data_dir, as_of=REPORT_AS_OF):
-    return R.daily_threat_trend(W.tumbling_summary(events(spark, data_dir), 60), as_of)
+    return R.daily_threat_trend(W.tumbling_summary(recent_events(spark, data_dir, as_of, 31), 60), as_of)
 
 
 def weekly_threat_profile_from_events(spark, data_dir, customer_id=REPORT_CUSTOMER, as_of=REPORT_AS_OF):
-    ev = events(spark, data_dir).where(F.col("customer_id") == F.lit(customer_id))
+    ev = recent_events(spark, data_dir, as_of, 8).where(F.col("customer_id") == F.lit(customer_id))
     return R.weekly_threat_profile(W.tumbling_summary(ev, 5), customer_id, as_of)
 
 
 def compare_window_sizes_from_events(spark, data_dir, customer_id=REPORT_CUSTOMER, as_of=REPORT_AS_OF):
-    ev = events(spark, data_dir).where(F.col("customer_id") == F.lit(customer_id))
+    ev = recent_events(spark, data_dir, as_of, 1).where(F.col("customer_id") == F.lit(customer_id))
     both = W.stacked_tumbling_summaries(ev, (5, 60))
     return R.compare_window_sizes(both, customer_id, as_of)
 
 
 def current_threat_levels_from_events(spark, data_dir, as_of=REPORT_AS_OF):
-    return D.current_threat_levels(W.sliding_summary(events(spark, data_dir)), as_of)
+    return D.current_threat_levels(W.sliding_summary(recent_events(spark, data_dir, as_of, 1)), as_of)
 
 
 def escalating_threats_from_events(spark, data_dir, customer_id=REPORT_CUSTOMER):
     ev = events(spark, data_dir).where(F.col("customer_id") == F.lit(customer_id))
-    return D.escalating_threats(W.sliding_summary(ev), customer_id, as_of=None)
+    return D.escalating_threats(materialize(W.sliding_summary(ev), spark, "summaries"), customer_id, as_of=None)
 
 
 def multi_window_alerts_from_events(spark, data_dir, as_of=REPORT_AS_OF):
-    ev = events(spark, data_dir)
+    ev = recent_events(spark, data_dir, as_of, 1)
     return D.multi_window_alerts(W.sliding_summary(ev), W.cumulative_summary(ev), as_of)
 
 
 def threat_spikes_from_events(spark, data_dir):
     """Spike detection over 5-minute windows summarized from the raw events, not read from stored rows."""
-    return D.threat_spikes(W.tumbling_summary(events(spark, data_dir), 5))
+    return D.threat_spikes(materialize(W.tumbling_summary(events(spark, data_dir), 5), spark, "summaries"))
 
 
 def customer_period_rollup_from_events(spark, data_dir):
@@ -164,7 +178,7 @@ def attack_campaigns_from_sessions(spark, data_dir):
 
 
 def incident_reports_from_sessions(spark, data_dir, as_of=REPORT_AS_OF):
-    return D.incident_reports(_sessions(spark, data_dir), as_of)
+    return D.incident_reports(W.session_summary(recent_events(spark, data_dir, as_of, 1), 300), as_of)
 
 
 def incident_timeline(spark, data_dir):
