@@ -92,7 +92,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids and whether they decode to its text again."""
-    return pieces.documents_by_pieces(spark, _table(spark, folder, "documents"), _tokenizer(PIECE_TOKENIZER))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return (pieces.encode_pieces(docs, _tokenizer(PIECE_TOKENIZER))
+            .select("doc_id", F.size("piece_ids").cast("bigint").alias("n_pieces"), "piece_ids", "decoded"))
 
 
 def likeness_to_good_text(spark: SparkSession, folder: str) -> DataFrame:
