@@ -28,17 +28,17 @@ def plain_sessions(times, gap):
 @SLOW
 @given(offsets=st.lists(st.integers(0, 4000), min_size=1, max_size=40),
        other=st.lists(st.integers(0, 4000), max_size=10),
-       bucket=st.sampled_from([60, 299, 300, 600, 86_400]))
-def test_sessions_equal_plain_scan(spark, offsets, other, bucket):
+       gap=st.sampled_from([60, 299, 300, 600]))
+def test_sessions_equal_plain_scan(spark, offsets, other, gap):
     rows = [{"customer_id": "c", "device_id": "d", "timestamp": (BASE + dt.timedelta(seconds=s)).strftime(
         "%Y-%m-%dT%H:%M:%SZ")} for s in offsets]
     rows += [{"customer_id": None, "device_id": None, "timestamp": (BASE + dt.timedelta(seconds=s)).strftime(
         "%Y-%m-%dT%H:%M:%SZ")} for s in other]
-    got = W.session_summary(make_events(spark, rows), 300, bucket_seconds=bucket).collect()
+    got = W.session_summary(make_events(spark, rows), gap).collect()
     for key, sec in (("d", offsets), (None, other)):
-        mine = sorted((r.window_start, r.window_end - dt.timedelta(seconds=300), r.total_events)
+        mine = sorted((r.window_start, r.window_end - dt.timedelta(seconds=gap), r.total_events)
                       for r in got if r.device_id == key)
-        assert mine == plain_sessions([BASE + dt.timedelta(seconds=s) for s in sec], 300)
+        assert mine == plain_sessions([BASE + dt.timedelta(seconds=s) for s in sec], gap)
 
 
 @SLOW

@@ -141,14 +141,13 @@ def brute_force_sessions(rows, gap):
     return out
 
 
-def test_sessions_across_buckets_match_brute_force(spark):
+def test_sessions_across_slots_match_brute_force(spark):
     base = dt.datetime(2024, 1, 16, 0, 0, 0)
     offsets = [0, 200, 400, 700, 1000, 1300, 1600, 1601, 1601, 2500, 2790, 3090, 3390, 7200, 7499, 7500, 7801]
     times = [base + dt.timedelta(seconds=s) for s in offsets]
     df = make_events(spark, [{"customer_id": "c", "device_id": "d",
                               "timestamp": t.strftime("%Y-%m-%dT%H:%M:%SZ")} for t in times])
-    # Buckets of 10 minutes force sessions to be chained across buckets.
-    rows = W.session_summary(df, 300, bucket_seconds=600).orderBy("window_start").collect()
+    rows = W.session_summary(df, 300).orderBy("window_start").collect()
     expected = brute_force_sessions(times, 300)
     assert [(r.window_start, r.window_end - dt.timedelta(seconds=300), r.total_events) for r in rows] == expected
 

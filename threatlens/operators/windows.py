@@ -31,7 +31,6 @@ from threatlens.functions.metrics import (
     partial_metrics,
 )
 from threatlens.functions.schema import GROUP_KEYS, tumbling_table_name
-from threatlens.operators.sequence import null_safe_join
 
 MICROS = 1_000_000
 
@@ -245,70 +244,35 @@ def cumulative_summary(events: DataFrame, step: int = 5, steps: int = 12, time_c
 
 # ---------------------------------------------------------------- gap sessions
 
-def instant_states(events: DataFrame, time_col: str = "event_time",
-                   labels: IndicatorLabels = DEFAULT_LABELS) -> DataFrame:
-    """Partial metric state per group and exact instant ``t`` of events with a usable time.
-
-    A busy device shrinks to at most one row per distinct time stamp, and the
-    partial aggregation happens before the shuffle.
-    """
-    ev = timed_events(events, time_col)
-    return ev.groupBy(*GROUP_KEYS, F.col(time_col).alias("t")).agg(*partial_metrics(labels))
-
+def time_slot(time_col: str, seconds: int) -> Column:
+    """Start of the epoch-aligned slot of ``seconds`` that holds a time, in microseconds."""
+    micros = F.unix_micros(time_col)
+    return micros - F.pmod(micros, F.lit(seconds * MICROS))
 
-def _sessionize(events: DataFrame, gap_seconds: int, time_col: str, labels: IndicatorLabels,
-                bucket_seconds: int, instants: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Splits each group's events into inactivity sessions without one task per device.
 
-    1. Events are pre-aggregated per group and exact instant
-       (:func:`instant_states`).
-    2. Within each group and time bucket (a day by default), instants are
-       split where the gap to the previous one exceeds ``gap_seconds``; each
-       piece is a local session.  A bucket holds at most one row per instant.
-    3. Local sessions (at most bucket/gap per bucket) are chained per group:
-       a new session starts when a local session begins more than the gap
-       after the previous one ends.
+def session_slots(events: DataFrame, gap_seconds: int = 300, time_col: str = "event_time",
+                  labels: IndicatorLabels = DEFAULT_LABELS) -> DataFrame:
+    """Partial metric state per group and gap-long ``slot``, with the ``window_start`` of the slot's session.
 
-    Returns the instants with their local session id, and the local sessions
-    with their global ``session_id``.
+    Two events in one slot are less than the gap apart, so they are always in the
+    same session, and a session is a chain of slots.  However busy a group is, it
+    has at most a day / gap slots a day to put in order.  ``first_t`` and
+    ``last_t`` are the slot's first and last event.
     """
-    gap_us = gap_seconds * MICROS
-    if instants is None:
-        instants = instant_states(events, time_col, labels)
-    instants = instants.withColumn("bucket", F.floor(F.unix_micros("t") / F.lit(bucket_seconds * MICROS)))
-    by_bucket = Window.partitionBy(*GROUP_KEYS, "bucket").orderBy("t")
-    prev_t = F.lag("t").over(by_bucket)
-    instants = (instants
-                .withColumn("is_new", (prev_t.isNull()
-                                       | (F.unix_micros("t") - F.unix_micros(prev_t) > F.lit(gap_us))).cast("int"))
-                .withColumn("local_id", F.sum("is_new").over(
-                    by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-                .drop("is_new"))
-    local = (instants.groupBy(*GROUP_KEYS, "bucket", "local_id")
-             .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"), *merge_metrics()))
-    by_group = Window.partitionBy(*GROUP_KEYS).orderBy("first_t")
-    prev_last = F.lag("last_t").over(by_group)
-    local = (local
-             .withColumn("is_new", (prev_last.isNull()
-                                    | (F.unix_micros("first_t") - F.unix_micros(prev_last) > F.lit(gap_us)))
-                         .cast("int"))
-             .withColumn("session_id", F.sum("is_new").over(
-                 by_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-             .drop("is_new"))
-    return instants, local
-
-
-def _session_rows(local: DataFrame, gap_seconds: int) -> tuple[DataFrame, Column]:
-    state = (local.groupBy(*GROUP_KEYS, "session_id")
-             .agg(F.min("first_t").alias("window_start"), F.max("last_t").alias("last_t"), *merge_metrics())
-             .withColumn("window_end", F.col("last_t") + F.make_dt_interval(secs=F.lit(gap_seconds))))
-    duration = F.floor((F.unix_micros("last_t") - F.unix_micros("window_start")) / F.lit(MICROS))
-    return state, duration
+    ev = timed_events(events, time_col)
+    slots = (ev.groupBy(*GROUP_KEYS, time_slot(time_col, gap_seconds).alias("slot"))
+             .agg(F.min(time_col).alias("first_t"), F.max(time_col).alias("last_t"), *partial_metrics(labels)))
+    in_order = Window.partitionBy(*GROUP_KEYS).orderBy("slot")
+    silence = F.unix_micros("first_t") - F.unix_micros(F.lag("last_t").over(in_order))
+    opens = F.coalesce(silence > F.lit(gap_seconds * MICROS), F.lit(True))
+    return (slots.withColumn("opened", F.when(opens, F.col("first_t")))
+            .withColumn("window_start", F.last("opened", ignorenulls=True).over(
+                in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .drop("opened"))
 
 
 def session_summary(events: DataFrame, gap_seconds: int = 300, time_col: str = "event_time",
-                    labels: IndicatorLabels = DEFAULT_LABELS, min_threats: int = 3,
-                    bucket_seconds: int = 86_400) -> DataFrame:
+                    labels: IndicatorLabels = DEFAULT_LABELS, min_threats: int = 3) -> DataFrame:
     """Real inactivity-gap sessions per group, with the hour-to-date table's schema.
 
     A new session starts when an event is more than ``gap_seconds`` after the
@@ -322,40 +286,10 @@ def session_summary(events: DataFrame, gap_seconds: int = 300, time_col: str = "
                  .agg(*partial_metrics(labels), F.min(time_col).alias("first_t"), F.max(time_col).alias("last_t"))
                  .withColumn("window_start", F.col("w.start"))
                  .withColumn("window_end", F.col("w.end")))
-        duration = F.floor((F.unix_micros("last_t") - F.unix_micros("first_t")) / F.lit(MICROS))
     else:
-        _, local = _sessionize(events, gap_seconds, time_col, labels, bucket_seconds)
-        state, duration = _session_rows(local, gap_seconds)
+        state = (session_slots(events, gap_seconds, time_col, labels).groupBy(*GROUP_KEYS, "window_start")
+                 .agg(F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"), *merge_metrics())
+                 .withColumn("window_end", F.col("last_t") + F.make_dt_interval(secs=F.lit(gap_seconds))))
+    duration = F.floor((F.unix_micros("last_t") - F.unix_micros("first_t")) / F.lit(MICROS))
     return burst_flags(finalize_metrics(state, [duration.cast("long").alias("_duration")]),
                        min_threats, F.col("_duration")).drop("_duration")
-
-
-def session_event_index(events: DataFrame, gap_seconds: int = 300, time_col: str = "event_time",
-                        labels: IndicatorLabels = DEFAULT_LABELS, bucket_seconds: int = 86_400,
-                        checkpoint: bool = True) -> DataFrame:
-    """The instant-to-session map behind :func:`session_summary`.
-
-    One row per group and instant: ``t``, ``events_at_t`` and the session's
-    ``window_start``, ``window_end`` and ``session_threats``.  It lets callers
-    attach events to sessions by an equi-join on group and time instead of a
-    range join.  The per-instant states are written once under the session's
-    shared checkpoint folder, so the raw events are aggregated once although
-    the map reads the states twice.
-    """
-    instants = instant_states(events, time_col, labels)
-    if checkpoint:
-        from threatlens.sources.storage import materialize
-
-        instants = materialize(instants, events.sparkSession, "session_instants")
-    instants, local = _sessionize(events, gap_seconds, time_col, labels, bucket_seconds, instants)
-    # Session bounds from the local sessions of each session; the level-2
-    # window already clusters rows by group, so this adds no shuffle.
-    in_session = Window.partitionBy(*GROUP_KEYS, "session_id")
-    local_map = local.select(
-        *GROUP_KEYS, "bucket", "local_id",
-        F.min("first_t").over(in_session).alias("window_start"),
-        (F.max("last_t").over(in_session) + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("window_end"),
-        F.sum("threat_count").over(in_session).alias("session_threats"))
-    return null_safe_join(
-        instants.select(*GROUP_KEYS, "bucket", "local_id", "t", F.col("total_events").alias("events_at_t")),
-        local_map, list(GROUP_KEYS) + ["bucket", "local_id"]).drop("bucket", "local_id")

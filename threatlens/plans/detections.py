@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from threatlens.functions.schema import GROUP_KEYS
 from threatlens.operators.relational import scope_windows, top_windows
-from threatlens.operators.sequence import day_bucket, null_safe_join, over_preceding, previous_value, with_positions
-from threatlens.operators.windows import session_event_index, timed_events
+from threatlens.operators.sequence import day_bucket, null_safe_join, over_preceding, previous_value
+from threatlens.operators.windows import session_slots, time_slot, timed_events
 
 
 # After the column that a report sorts by, so that many equal values spread over sort ranges and the order is fixed.
@@ -219,26 +219,25 @@ def incident_timeline(events: DataFrame, gap_seconds: int = 300, min_threats: in
                       time_col: str = "event_time") -> DataFrame:
     """For each burst session (at least ``min_threats`` threats), its raw events in order.
 
-    Events are attached to sessions by an equi-join on group and instant
-    through the sessions' instant map, never by a range join.  ``seq`` numbers
-    a session's rows by time, then event_id, kafka_partition, kafka_offset
-    (nulls last): the offset of each instant inside its session comes from
-    running totals in two levels (see :mod:`threatlens.operators.sequence`), and
-    rows sharing an instant are numbered among themselves.
+    Events are attached to sessions by an equi-join on group and gap-long slot
+    (see :func:`threatlens.operators.windows.session_slots`), never by a range
+    join.  ``seq`` numbers a session's rows by time, then event_id,
+    kafka_partition, kafka_offset (nulls last): rows are numbered inside their
+    slot, after the events of the session's earlier slots.
     """
-    index = session_event_index(events, gap_seconds, time_col)
-    burst = index.where(F.col("session_threats") >= F.lit(min_threats))
-    placed = with_positions(burst, list(GROUP_KEYS) + ["window_start"], [F.col("t")], day_bucket("t"),
-                            weight="events_at_t")
-    placed = placed.select(*GROUP_KEYS, F.col("t").alias(time_col), "window_start", "window_end",
-                           (F.col("_pos") - F.col("events_at_t")).alias("_base"))
-    ev = timed_events(events, time_col).select(*GROUP_KEYS, time_col, *TIMELINE_COLUMNS)
-    joined = null_safe_join(ev, placed, list(GROUP_KEYS) + [time_col])
-    same_instant = Window.partitionBy(*GROUP_KEYS, "window_start", time_col).orderBy(
-        F.col("event_id").asc_nulls_last(), F.col("kafka_partition").asc_nulls_last(),
-        F.col("kafka_offset").asc_nulls_last())
-    seq = (F.col("_base") + F.row_number().over(same_instant)).cast("int")
-    return joined.select(*GROUP_KEYS, F.col("window_start").alias("session_start"),
-                         F.col("window_end").alias("session_end"), seq.alias("seq"), "event_id",
-                         F.col(time_col).alias("event_time"), "event_type", "severity", "threat_detected",
-                         "threat_type", "result", "kafka_partition", "kafka_offset")
+    session = Window.partitionBy(*GROUP_KEYS, "window_start")
+    earlier = session.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = session_slots(events, gap_seconds, time_col).select(
+        *GROUP_KEYS, "slot", F.col("window_start").alias("session_start"),
+        (F.max("last_t").over(session) + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
+        F.sum("threat_count").over(session).alias("threats"),
+        F.coalesce(F.sum("total_events").over(earlier), F.lit(0)).alias("before"))
+    burst = slots.where(F.col("threats") >= F.lit(min_threats))
+    ev = (timed_events(events, time_col).withColumn("slot", time_slot(time_col, gap_seconds))
+          .select(*GROUP_KEYS, "slot", F.col(time_col).alias("event_time"), *TIMELINE_COLUMNS))
+    in_slot = Window.partitionBy(*GROUP_KEYS, "slot").orderBy(
+        "event_time", *[F.col(c).asc_nulls_last() for c in ("event_id", "kafka_partition", "kafka_offset")])
+    seq = (F.col("before") + F.row_number().over(in_slot)).cast("int")
+    return null_safe_join(ev, burst, [*GROUP_KEYS, "slot"]).select(
+        *GROUP_KEYS, "session_start", "session_end", seq.alias("seq"), "event_id", "event_time", "event_type",
+        "severity", "threat_detected", "threat_type", "result", "kafka_partition", "kafka_offset")

@@ -122,29 +122,22 @@ def customer_period_rollup_from_events(events: DataFrame, time_col: str = "event
     """Daily, weekly and monthly customer reports straight from raw events.
 
     Distinct devices and threat types are exact.  Events are first reduced to
-    one row per customer, day and device (with that device-day's set of threat
-    types), so the period rollups shuffle device-days rather than events.
+    one row per customer, day, device and threat type, so the period rollups
+    shuffle those rows rather than events, and no list grows with the fleet.
     """
     ev = timed_events(events, time_col)
-    per_device_day = (ev.groupBy("customer_id", F.date_trunc("day", time_col).alias("day"), "device_id")
-                      .agg(F.count(F.lit(1)).alias("total_events"),
-                           F.count_if(F.col("threat_detected")).alias("threat_count"),
-                           F.count_if(F.col("severity") == F.lit("CRITICAL")).alias("critical_severity_count"),
-                           F.count_if(F.col("result") == F.lit("blocked")).alias("blocked_count"),
-                           F.collect_set("threat_type").alias("types")))
-    per_device_period = (_period_rows(per_device_day, "day")
-                         .groupBy("customer_id", "period", "period_start", "device_id")
-                         .agg(*[F.sum(c).alias(c) for c in
-                                ("total_events", "threat_count", "critical_severity_count", "blocked_count")],
-                              F.array_distinct(F.flatten(F.collect_list("types"))).alias("types")))
-    agg = (per_device_period.groupBy("customer_id", "period", "period_start")
-           .agg(F.count("device_id").alias("devices"),
+    daily = (ev.groupBy("customer_id", F.date_trunc("day", time_col).alias("day"), "device_id", "threat_type")
+             .agg(F.count(F.lit(1)).alias("total_events"),
+                  F.count_if(F.col("threat_detected")).alias("threat_count"),
+                  F.count_if(F.col("severity") == F.lit("CRITICAL")).alias("critical_severity_count"),
+                  F.count_if(F.col("result") == F.lit("blocked")).alias("blocked_count")))
+    agg = (_period_rows(daily, "day").groupBy("customer_id", "period", "period_start")
+           .agg(F.count_distinct("device_id").alias("devices"), F.count_distinct("threat_type").alias("unique_threat_types"),
                 *[F.sum(c).cast("long").alias(c) for c in
-                  ("total_events", "threat_count", "critical_severity_count", "blocked_count")],
-                F.array_distinct(F.flatten(F.collect_list("types"))).alias("types")))
+                  ("total_events", "threat_count", "critical_severity_count", "blocked_count")]))
     return agg.select("customer_id", "period", "period_start", "devices", "total_events", "threat_count",
                       threat_percentage().alias("threat_percentage"), "critical_severity_count",
-                      "blocked_count", F.size("types").cast("long").alias("unique_threat_types"))
+                      "blocked_count", "unique_threat_types")
 
 
 def approx_hourly_devices_monitored(events: DataFrame, time_col: str = "event_time",
