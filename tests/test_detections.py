@@ -6,7 +6,9 @@ import pytest
 
 from threatlens.functions.schema import SESSION_COLUMNS, SLIDING_COLUMNS, TUMBLING_COLUMNS
 from threatlens.plans import detections as D
+from threatlens.plans import jobs
 from threatlens.plans import reports as R
+from tests.support import make_events
 
 AS_OF = "2024-01-16T12:00:00Z"
 T0 = dt.datetime(2024, 1, 16, 12, 0)
@@ -115,3 +117,35 @@ def test_multi_window_alert_totals(spark):
 def test_percentage_alert_bound(spark, pct, alerts):
     sl = summary(spark, SLIDING_COLUMNS, [dict(threat_percentage=pct)])
     assert (D.threat_percentage_alerts(sl).count() == 1) == alerts
+
+
+def test_panels_of_more_rows_than_they_show(spark):
+    # 30 windows; shares and ends tie in threes, so customers, devices and ends settle the order.
+    rows = [dict(device_id=f"d{i:02}", device_name=f"d{i:02}", threat_percentage=float(i // 3), threat_count=i % 4,
+                 window_end=T0 - dt.timedelta(minutes=i // 6)) for i in range(30)]
+    sl = summary(spark, SLIDING_COLUMNS, rows)
+    levels = [r.device_name for r in D.current_threat_levels(sl, AS_OF).collect()]
+    assert levels == [r["device_id"] for r in sorted(rows, key=lambda r: (-r["threat_percentage"], r["device_id"]))][:20]
+    panel = [r.device_id for r in D.soc_dashboard(sl, "c1", AS_OF).collect()]
+    assert panel == [r["device_id"] for r in sorted(rows, key=lambda r: (T0 - r["window_end"], -r["threat_count"], r["device_id"]))][:20]
+
+
+def attack(spark, folder, n):
+    """An events table made up for the test: ``n`` threats on one device within the last closed minutes."""
+    make_events(spark, [{"customer_id": "c1", "device_id": "d1", "threat_detected": True, "timestamp": "2024-01-16T11:58:30Z"}] * n
+                ).write.parquet(f"{folder}/endpoint_events.parquet")
+    return str(folder)
+
+
+def test_alerts_from_events_fire(spark, tmp_path):
+    folder = attack(spark, tmp_path, 101)
+    found = jobs.sla_violations_from_events(spark, folder, "c1").collect()
+    assert [(r.device_id, r.threat_count, r.sla_status) for r in found] == [("d1", 101, "SLA VIOLATED")]
+    alerts = {r.alert_type: r.total_threats for r in jobs.multi_window_alerts_from_events(spark, folder, AS_OF).collect()}
+    assert alerts == {"IMMEDIATE": 202, "CAMPAIGN": 101}  # two of the sliding windows with the burst closed by noon
+
+
+def test_estimated_devices_stay_within_the_error(spark):
+    events = spark.range(60_000).selectExpr("timestamp'2024-01-16 10:00:00' AS event_time", "concat('d', id % 20000) AS device_id")
+    row = R.approx_hourly_devices_monitored(events).first()
+    assert row.events == 60_000 and abs(row.devices_estimate - 20_000) < 3 * 0.02 * 20_000

@@ -1,11 +1,15 @@
 """Streaming behaviour: lateness, restarts from checkpoints, fresh starts (events made up for the tests)."""
 
 import datetime as dt
+import json
+import uuid
 
 from pyspark.sql import functions as F
 
 from tests.support import make_events, spark_rows
+from threatlens.functions.schema import ENVELOPE_SCHEMA
 from threatlens.operators import windows as W
+from threatlens.sources import tables
 from threatlens.streaming import pipeline as P
 
 
@@ -40,9 +44,9 @@ def test_restart_loses_and_repeats_nothing(spark, tmp_path):
         feed(spark, landing, batch, 10 * i)
         stream = spark.readStream.schema(schema).parquet(landing)
         P.await_all([P.run_tumbling_stream(stream, out, ck, 5, "5 seconds", trigger="available_now")])
-    got = spark_rows(spark.read.parquet(out))[1]
     everything = spark.read.schema(schema).parquet(landing).where(F.col("timestamp") != at(100000))
-    assert got == spark_rows(W.tumbling_summary(everything, 5).select(*spark.read.parquet(out).columns))[1]
+    want = W.tumbling_summary(everything, 5)
+    assert spark_rows(tables.read_summary(spark, out, want.schema))[1] == spark_rows(want)[1]
 
 
 def test_fresh_start_uses_new_folders(tmp_path):
@@ -53,23 +57,48 @@ def test_fresh_start_uses_new_folders(tmp_path):
     assert fresh.table("x") != current.table("x") and fresh.checkpoint("x") != current.checkpoint("x")
 
 
-def test_pipeline_fans_out_to_all_tables(spark, tmp_path):
-    from threatlens.functions.schema import ENVELOPE_SCHEMA
-    import json
-
+def topic(spark, path, seconds):
+    """A folder of wire records: two devices' events, one of an empty and one of a numeric customer, and a broken record."""
     rows = []
-    for i, s in enumerate([0, 30, 400, 4000, 100000]):
-        value = json.dumps({"customer_id": "c", "device_id": "d", "timestamp": at(s), "threat_detected": True})
-        rows.append((b"t", value.encode(), "endpoint_logs", 0, i, dt.datetime(2024, 1, 1), 0))
+    for i, s in enumerate(seconds):
+        event = {"customer_id": ("", "00012", None)[i % 3], "device_id": f"d{i % 2}", "timestamp": at(s), "threat_detected": True}
+        rows.append((b"t", json.dumps(event).encode(), "endpoint_logs", 0, i, dt.datetime(2024, 1, 1), 0))
     rows.append((None, b"{bad", "endpoint_logs", 0, 99, dt.datetime(2024, 1, 1), 0))
-    path = str(tmp_path / "topic")
     spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(path)
-    envelopes = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(path)
+    return spark.readStream.schema(ENVELOPE_SCHEMA).parquet(path)
+
+
+def test_pipeline_fills_all_tables_like_a_batch(spark, tmp_path):
+    families = P.SummaryFamilies(sessions=5)
+    last = 10_000_000  # closes every earlier window; its own stay open
+    envelopes = topic(spark, str(tmp_path / "topic"), [0, 30, 400, 401, 650, 4000, 4100, 7300, last])
     layout = P.resume_layout(str(tmp_path / "pipe"))
-    P.await_all(P.run_pipeline(spark, envelopes, layout, trigger="available_now", wait_for_raw=True))
-    assert spark.read.parquet(layout.table("raw_events")).count() == 5
-    t5 = spark.read.parquet(layout.table("threat_summary_tumbling_5min"))
-    assert sorted(r.total_events for r in t5.collect()) == [1, 1, 2]
-    assert t5.agg(F.sum("total_events")).first()[0] == 4
-    names = P.summary_table_names(P.SummaryFamilies())
-    assert len(names) == 6
+    P.await_all(P.run_pipeline(spark, envelopes, layout, families=families, trigger="available_now", wait_for_raw=True))
+    raw = tables.read_table(spark, layout.table("raw_events"), P.PLAIN_RAW_SCHEMA)
+    assert raw.count() == 9
+    closed = raw.where(F.col("timestamp") != at(last))
+    want = {f"threat_summary_tumbling_{n}min": W.tumbling_summary(closed, n) for n in (5, 15, 30, 60)}
+    want |= {"threat_summary_sliding_5min": W.sliding_summary(closed), "threat_sessions_5min_gap": W.cumulative_summary(closed),
+             "threat_inactivity_sessions_5min": W.session_summary(closed)}
+    assert sorted(want) == sorted(P.summary_table_names(families))
+    for name, rows in want.items():
+        assert spark_rows(tables.read_summary(spark, layout.table(name), rows.schema)) == spark_rows(rows), name
+
+
+def test_pipeline_writes_catalog_tables_by_arrival_time(spark, tmp_path):
+    envelopes = topic(spark, str(tmp_path / "topic"), [0, 30, 400])
+    database = f"live_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/warehouse'")
+    layout = P.resume_layout(str(tmp_path / "pipe"), database=database)
+    families = P.SummaryFamilies(tumbling=(5,), sliding=None, cumulative=None)
+    for more in (None, dt.datetime(2024, 1, 2)):
+        if more:
+            late = (b"t", b'{"customer_id": "c"}', "endpoint_logs", 0, 100, more, 0)
+            spark.createDataFrame([late], ENVELOPE_SCHEMA).write.mode("append").parquet(str(tmp_path / "topic"))
+        P.await_all(P.run_pipeline(spark, envelopes, layout, families=families, trigger="available_now", wait_for_raw=True,
+                                   time_col="kafka_timestamp", raw_layout="lineage"))
+    assert spark.table(f"{database}.raw_events").count() == 5
+    schema = W.tumbling_summary(make_events(spark, [{}]), 5).schema
+    rows = tables.read_summary(spark, f"{database}.threat_summary_tumbling_5min", schema).collect()
+    assert {(r.customer_id, r.device_id, r.window_start, r.total_events) for r in rows} == {
+        (c, d, dt.datetime(2024, 1, 1), 1) for c, d in (("", "d0"), ("00012", "d1"), (None, "d0"), (None, None))}

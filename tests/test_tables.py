@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tests.support import data_dir, make_events, spark_rows
 from threatlens.functions.schema import DATE_PARTITION_COLUMNS, RAW_COLUMNS
 from threatlens.operators import ingest, maintenance
+from threatlens.operators import windows as W
 from threatlens.plans import ingest_jobs, jobs
 from threatlens.sources import tables
 
@@ -60,10 +61,11 @@ def test_date_filter_range_expands_days():
     assert cond.count("event_day") == 4
 
 
-@pytest.mark.parametrize("name", ["tumbling_summary_5min", "sliding_summary_5min", "gap_session_summary",
-                                  "incident_timeline", "threat_count_change", "device_risk"])
-def test_plans_have_no_python_and_prune_columns(spark, name):
-    df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+@pytest.mark.parametrize("summary", [
+    lambda spark, folder: W.tumbling_summary(jobs.events(spark, folder)), lambda spark, folder: W.sliding_summary(jobs.events(spark, folder)),
+    lambda spark, folder: W.session_summary(jobs.events(spark, folder)), jobs.incident_timeline, jobs.threat_count_change, jobs.device_risk])
+def test_plans_have_no_python_and_prune_columns(spark, summary):
+    df = summary(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
@@ -72,7 +74,7 @@ def test_plans_have_no_python_and_prune_columns(spark, name):
 
 
 def test_scan_reads_only_needed_columns(spark):
-    df = jobs.tumbling_summary_5min(spark, data_dir("sf0.001"))
+    df = W.tumbling_summary(jobs.events(spark, data_dir("sf0.001")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     read = plan.split("ReadSchema: struct<")[1].split(">")[0]
     assert "file_path" not in read and "ip_address" not in read and "severity" in read
@@ -86,8 +88,6 @@ def test_schema_of_raw_tables():
 
 
 def test_batch_backfill_writes_raw_and_all_summaries(spark, tmp_path):
-    from threatlens.operators import windows as W
-
     envelopes = spark.read.parquet(f"{data_dir('sf0.001')}/event_envelopes.parquet")
     written = ingest_jobs.backfill_raw_and_summaries(envelopes, str(tmp_path))
     assert len(written) == 7
@@ -97,5 +97,25 @@ def test_batch_backfill_writes_raw_and_all_summaries(spark, tmp_path):
     direct["threat_summary_sliding_5min"] = W.sliding_summary(raw)
     direct["threat_sessions_5min_gap"] = W.cumulative_summary(raw)
     for name, want in direct.items():
-        got = spark.read.parquet(written[name])
-        assert spark_rows(got.select(*want.columns))[1] == spark_rows(want)[1], name
+        assert spark_rows(tables.read_summary(spark, written[name], want.schema))[1] == spark_rows(want)[1], name
+
+
+def test_summary_tables_keep_empty_and_numeric_customers(spark, tmp_path):
+    events = make_events(spark, [{"customer_id": c, "device_id": "d", "timestamp": "2024-01-16T10:00:00Z"} for c in ("", "00012", None, "a b")])
+    want = W.tumbling_summary(events)
+    tables.write_summary(want, str(tmp_path / "t"))
+    assert spark_rows(tables.read_summary(spark, str(tmp_path / "t"), want.schema)) == spark_rows(want)
+    for customer in ("", "00012"):
+        assert [r.customer_id for r in tables.read_summary(spark, str(tmp_path / "t"), want.schema, customer).collect()] == [customer]
+
+
+def test_jobs_report_what_they_wrote(spark, caplog):
+    folder = data_dir("sf0.001")
+    with caplog.at_level("INFO", logger=ingest_jobs.__name__):
+        sent = ingest_jobs.replay_events_to_topic(spark, folder).count()
+        assert f"{sent} records sent" in caplog.text
+        loaded = ingest_jobs.load_event_batch_files(spark, folder).count()
+        assert f"{loaded} events loaded" in caplog.text
+        caplog.clear()
+        unreadable = ingest_jobs.unparseable_event_times(spark, folder).count()
+        assert sum(int(r.getMessage().split()[0]) for r in caplog.records) == unreadable

@@ -73,3 +73,7 @@ def sliding_table_name(size_minutes: int) -> str:
 
 def session_table_name(step_minutes: int) -> str:
     return f"threat_sessions_{step_minutes}min_gap"
+
+
+def inactivity_table_name(gap_minutes: int) -> str:
+    return f"threat_inactivity_sessions_{gap_minutes}min"

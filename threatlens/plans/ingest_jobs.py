@@ -7,11 +7,13 @@ under a new run folder of the session's shared checkpoint folder and returns
 what it wrote, read back.  Streaming jobs run with an available-now trigger
 here, so they stop once the input is consumed; the library functions default
 to a 30-second processing-time trigger that runs until stopped.
+Row counts of a run are reported through the logger of this module.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,8 @@ from threatlens.sources.storage import materialize, new_run_folder
 from threatlens.sources.topic import publish_records, read_event_stream
 from threatlens.streaming import pipeline as P
 
+log = logging.getLogger(__name__)
+
 SNAPSHOT_AS_OF = "2026-03-15T00:00:00Z"
 LATENESS = "4 days"  # devices that were offline report up to three days late
 INVESTIGATED_CUSTOMER = "cust_00001"
@@ -153,16 +157,22 @@ def load_batch_files(batches: DataFrame, target: str) -> BatchLoad:
 
 
 def load_event_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfills events from the landed batch files and returns the loaded table."""
+    """Backfills events from the landed batch files and returns the loaded table.
+
+    Files without rows are listed in the table ``empty_files`` beside it.
+    """
     run = new_run_folder(spark, "load_event_batch_files")
-    return load_batch_files(_table(spark, data_dir, "event_batches"), f"{run}/batch_events").table
+    loaded = load_batch_files(_table(spark, data_dir, "event_batches"), f"{run}/batch_events")
+    loaded.empty_files.write.parquet(f"{run}/empty_files")
+    log.info("%d events loaded; files without events are in %s/empty_files", loaded.rows, run)
+    return loaded.table
 
 
 def replay_events_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the stored raw events back to the topic stand-in and returns the records sent."""
     run = new_run_folder(spark, "replay_events_to_topic")
     records = ingest.to_records(_table(spark, data_dir, "endpoint_events"))
-    publish_records(records, f"{run}/topic")
+    log.info("%d records sent", publish_records(records, f"{run}/topic"))
     return spark.read.parquet(f"{run}/topic")
 
 
@@ -178,7 +188,8 @@ def enrich_and_publish(events: DataFrame, target: str, source: str = "msk_data_g
 def enrich_and_publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Producer path over the stored raw events: enrich, publish keyed by tenant, return what was sent."""
     run = new_run_folder(spark, "enrich_and_publish_events")
-    published, _ = enrich_and_publish(_table(spark, data_dir, "endpoint_events"), f"{run}/topic")
+    published, sent = enrich_and_publish(_table(spark, data_dir, "endpoint_events"), f"{run}/topic")
+    log.info("%d records sent", sent)
     return published
 
 
@@ -232,8 +243,10 @@ def unparseable_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "unparseable_event_times")
     bad = ingest.unparseable_event_times(_table(spark, data_dir, "endpoint_events"))
     tables.write_partitioned(bad, f"{run}/quarantine", ["reason"])
-    return spark.read.schema(bad.schema).parquet(f"{run}/quarantine").select(
-        "kafka_partition", "kafka_offset", "customer_id", "device_id", "timestamp", "reason")
+    written = spark.read.schema(bad.schema).parquet(f"{run}/quarantine")
+    for row in unparseable_counts(written).collect():  # one row for each kind of reason
+        log.info("%d rows: %s", row.rows, row.reason)
+    return written.select("kafka_partition", "kafka_offset", "customer_id", "device_id", "timestamp", "reason")
 
 
 def unparseable_counts(quarantine: DataFrame) -> DataFrame:

@@ -17,12 +17,22 @@ from pyspark.sql import functions as F
 
 from threatlens.functions.event_time import EVENT_TIME_PATTERN, use_utc
 from threatlens.functions.metrics import IndicatorLabels
-from threatlens.functions.schema import SESSION_COLUMNS, SLIDING_COLUMNS, SUMMARY_COLUMNS, TUMBLING_COLUMNS
+from threatlens.functions.schema import (
+    SESSION_COLUMNS,
+    SLIDING_COLUMNS,
+    SUMMARY_COLUMNS,
+    TUMBLING_COLUMNS,
+    inactivity_table_name,
+    session_table_name,
+    sliding_table_name,
+    tumbling_table_name,
+)
 from threatlens.operators import windows as W
 from threatlens.operators.relational import instant, minutes_before, stack_summaries
 from threatlens.plans import detections as D
 from threatlens.plans import reports as R
-from threatlens.sources.storage import materialize
+from threatlens.sources import tables
+from threatlens.sources.storage import materialize, new_run_folder
 
 REPORT_AS_OF = "2026-03-28T12:00:00Z"
 REPORT_CUSTOMER = "cust_00001"
@@ -53,49 +63,63 @@ def recent_events(spark: SparkSession, data_dir: str, as_of, days: float) -> Dat
 
 # ------------------------------------------------------------ summaries from raw events
 
+def stored_summaries(spark: SparkSession, summaries: dict[str, DataFrame]) -> DataFrame:
+    """Writes summaries of one schema to new tables under their names, partitioned by customer, and reads them back."""
+    run = new_run_folder(spark, "summary_tables")
+    for name, summary in summaries.items():
+        tables.write_summary(summary, f"{run}/{name}")
+    return W.union_summaries({name: tables.read_summary(spark, f"{run}/{name}", summary.schema)
+                              for name, summary in summaries.items()})
+
+
 def tumbling_summary_5min(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-device 5-minute event-time summary of the raw events."""
-    return W.tumbling_summary(events(spark, data_dir), 5)
+    """Writes the per-device 5-minute event-time summary of the raw events and returns the table."""
+    return stored_summaries(spark, {tumbling_table_name(5): W.tumbling_summary(events(spark, data_dir), 5)})
 
 
 def tumbling_summaries_all_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 5, 15, 30 and 60-minute summaries from one aggregation of the raw events, stacked."""
-    return W.stacked_tumbling_summaries(events(spark, data_dir), (5, 15, 30, 60))
+    """Writes the 5, 15, 30 and 60-minute summary tables from one aggregation of the raw events; returns them stacked."""
+    state = materialize(W.tumbling_state(events(spark, data_dir), 5), spark, "window_states")
+    return stored_summaries(spark, {tumbling_table_name(n): W.tumbling_from_state(state, n) for n in (5, 15, 30, 60)})
 
 
 def sliding_summary_5min(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-device 5-minute windows starting every minute."""
-    return W.sliding_summary(events(spark, data_dir), 5, 1)
+    """Writes the summary of per-device 5-minute windows starting every minute and returns the table."""
+    return stored_summaries(spark, {sliding_table_name(5): W.sliding_summary(events(spark, data_dir), 5, 1)})
 
 
 def cumulative_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour-to-date summaries growing in 5-minute steps, with burst flag."""
-    return W.cumulative_summary(events(spark, data_dir), 5, 12)
+    """Writes hour-to-date summaries growing in 5-minute steps, with burst flag, and returns the table."""
+    return stored_summaries(spark, {session_table_name(5): W.cumulative_summary(events(spark, data_dir), 5, 12)})
 
 
 def gap_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-device sessions split by more than five minutes of inactivity."""
-    return W.session_summary(events(spark, data_dir), 300)
+    """Writes per-device sessions split by more than five minutes of inactivity and returns the table."""
+    return stored_summaries(spark, {inactivity_table_name(5): W.session_summary(events(spark, data_dir), 300)})
 
 
 def arrival_time_tumbling_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """5-minute summaries keyed on broker arrival time."""
-    return W.tumbling_summary(events(spark, data_dir), 5, time_col="kafka_timestamp")
+    """The 5-minute summary table keyed on broker arrival time."""
+    return stored_summaries(spark, {
+        tumbling_table_name(5): W.tumbling_summary(events(spark, data_dir), 5, time_col="kafka_timestamp")})
 
 
 def arrival_time_sliding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliding 5-minute summaries keyed on broker arrival time."""
-    return W.sliding_summary(events(spark, data_dir), 5, 1, time_col="kafka_timestamp")
+    """The sliding 5-minute summary table keyed on broker arrival time."""
+    return stored_summaries(spark, {
+        sliding_table_name(5): W.sliding_summary(events(spark, data_dir), 5, 1, time_col="kafka_timestamp")})
 
 
 def arrival_time_cumulative_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour-to-date summaries keyed on broker arrival time."""
-    return W.cumulative_summary(events(spark, data_dir), 5, 12, time_col="kafka_timestamp")
+    """The hour-to-date summary table keyed on broker arrival time."""
+    return stored_summaries(spark, {
+        session_table_name(5): W.cumulative_summary(events(spark, data_dir), 5, 12, time_col="kafka_timestamp")})
 
 
 def arrival_time_gap_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inactivity sessions keyed on broker arrival time, split by more than five minutes between arrivals."""
-    return W.session_summary(events(spark, data_dir), 300, time_col="kafka_timestamp")
+    """The table of inactivity sessions keyed on broker arrival time, split by more than five minutes between arrivals."""
+    return stored_summaries(spark, {
+        inactivity_table_name(5): W.session_summary(events(spark, data_dir), 300, time_col="kafka_timestamp")})
 
 
 def attack_indicators_by_labels(spark: SparkSession, data_dir: str,

@@ -98,6 +98,10 @@ def write_partitioned(df: DataFrame, target: str, partition_cols: list[str], mod
     rebalanced(df, partition_cols).write.mode(mode).format(format).partitionBy(*partition_cols).save(target)
 
 
+# Stored beside the columns of a summary: a folder named after a customer cannot tell an empty id from a null one.
+EMPTY_CUSTOMER = "customer_id_is_empty"
+
+
 def write_summary(summary: DataFrame, target: str, checkpoint: str | None = None,
                   trigger: str | None = "30 seconds", format: str = "parquet",
                   replace: bool = False, spread: int | None = 4) -> StreamingQuery | None:
@@ -106,8 +110,11 @@ def write_summary(summary: DataFrame, target: str, checkpoint: str | None = None
     A stream routes rows so that each customer is written by at most ``spread``
     tasks per micro-batch; a batch write is rebalanced by customer, so adaptive
     execution splits a busy customer over several tasks.  In batch,
-    ``replace=True`` overwrites the table instead of appending.
+    ``replace=True`` overwrites the table instead of appending.  Read the table
+    with :func:`read_summary`.
     """
+    if format != "iceberg":
+        summary = summary.withColumn(EMPTY_CUSTOMER, F.col("customer_id").eqNullSafe(""))
     if summary.isStreaming:
         summary = spread_by(summary, "customer_id", spread)
         if checkpoint is None:
@@ -149,6 +156,23 @@ def read_table(spark: SparkSession, target: str, schema: T.StructType | None = N
     return reader.load(target)
 
 
+def read_summary(spark: SparkSession, target: str, columns: T.StructType, customer_id: str | None = None,
+                 format: str = "parquet") -> DataFrame:
+    """A table of :func:`write_summary` with the declared ``columns``, in their order.
+
+    With ``customer_id``, only that customer's partition is read.
+    """
+    if format == "iceberg":
+        rows = read_table(spark, target, format=format)
+        return (rows if customer_id is None else rows.where(F.col("customer_id") == customer_id)).select(columns.names)
+    stored = T.StructType([*columns.fields, T.StructField(EMPTY_CUSTOMER, T.BooleanType())])
+    rows = read_table(spark, target, stored, format)
+    if customer_id is not None:
+        rows = rows.where(F.col("customer_id") == customer_id if customer_id else F.col(EMPTY_CUSTOMER))
+    named = F.when(F.col(EMPTY_CUSTOMER), F.lit("")).otherwise(F.col("customer_id"))
+    return rows.withColumn("customer_id", named).select(columns.names)
+
+
 def date_partition_filter(dates: list[dt.date] | tuple[dt.date, dt.date]) -> Column:
     """Predicate on event_year/event_month/event_day selecting the given dates (or an inclusive range)."""
     if isinstance(dates, tuple) and len(dates) == 2 and dates[0] <= dates[1]:

@@ -28,6 +28,7 @@ from threatlens.functions.event_time import parse_event_time
 from threatlens.functions.metrics import DEFAULT_LABELS, IndicatorLabels
 from threatlens.functions.schema import (
     EVENT_SCHEMA,
+    inactivity_table_name,
     sliding_table_name,
     session_table_name,
     tumbling_table_name,
@@ -101,11 +102,12 @@ def land_quarantine(envelopes: DataFrame, target: str, checkpoint: str,
 
 @dataclass(frozen=True)
 class SummaryFamilies:
-    """Which summaries a pipeline maintains."""
+    """Which summaries a pipeline maintains; ``sessions`` are inactivity sessions with a gap in minutes."""
 
     tumbling: tuple[int, ...] = (5, 15, 30, 60)
     sliding: tuple[int, int] | None = (5, 1)
     cumulative: tuple[int, int] | None = (5, 12)
+    sessions: int | None = None
 
 
 def summary_table_names(families: SummaryFamilies) -> list[str]:
@@ -114,6 +116,8 @@ def summary_table_names(families: SummaryFamilies) -> list[str]:
         names.append(sliding_table_name(families.sliding[0]))
     if families.cumulative:
         names.append(session_table_name(families.cumulative[0]))
+    if families.sessions:
+        names.append(inactivity_table_name(families.sessions))
     return names
 
 
@@ -131,64 +135,81 @@ def summary_streams(raw: DataFrame, families: SummaryFamilies = SummaryFamilies(
     if families.cumulative:
         step, steps = families.cumulative
         out[session_table_name(step)] = W.cumulative_summary(ev, step, steps, time_col, labels)
+    if families.sessions:
+        out[inactivity_table_name(families.sessions)] = W.session_summary(ev, families.sessions * 60, time_col, labels)
     return out
 
 
 @dataclass(frozen=True)
 class PipelineLayout:
-    """Folders of one pipeline run: tables and checkpoints under a root."""
+    """Where one pipeline run keeps its tables and checkpoints.
+
+    Tables are folders under ``root``, or tables of the catalog database ``database`` (``db`` or ``catalog.db``) when
+    it is given; they are created when absent.  Checkpoints are always under ``root``.
+    """
 
     root: str
+    database: str | None = None
 
     def table(self, name: str) -> str:
-        return f"{self.root}/tables/{name}"
+        return f"{self.database}.{name}" if self.database else f"{self.root}/tables/{name}"
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
 
-def resume_layout(root: str, fresh: bool = False, run_id: str | None = None) -> PipelineLayout:
+def resume_layout(root: str, fresh: bool = False, run_id: str | None = None, database: str | None = None) -> PipelineLayout:
     """The layout to resume (``root/current``), or a new one for a fresh start.
 
-    A fresh start needs both new checkpoints and new table folders, so it gets
-    its own sub-folder; nothing of the earlier run is touched.
+    A fresh start needs both new checkpoints and new tables, so it gets its own
+    sub-folder, and its own database beside ``database``; nothing of the earlier
+    run is touched.
     """
     if fresh:
-        return PipelineLayout(f"{root.rstrip('/')}/fresh-{run_id or uuid.uuid4().hex[:12]}")
-    return PipelineLayout(f"{root.rstrip('/')}/current")
+        run = run_id or uuid.uuid4().hex[:12]
+        return PipelineLayout(f"{root.rstrip('/')}/fresh-{run}", database and f"{database}_{run}")
+    return PipelineLayout(f"{root.rstrip('/')}/current", database)
 
 
 def run_summaries(raw: DataFrame, layout: PipelineLayout, families: SummaryFamilies = SummaryFamilies(),
                   delay: str = "5 seconds", trigger: str | None = "30 seconds",
-                  labels: IndicatorLabels = DEFAULT_LABELS) -> list[StreamingQuery]:
+                  labels: IndicatorLabels = DEFAULT_LABELS, time_col: str = "event_time",
+                  format: str = "parquet") -> list[StreamingQuery]:
     """Starts one appending query per summary table."""
     prefer_rocksdb_state(raw.sparkSession)
-    queries = []
-    for name, summary in summary_streams(raw, families, delay, labels=labels).items():
-        queries.append(write_summary(summary, layout.table(name), layout.checkpoint(name), trigger))
-    return queries
+    return [write_summary(summary, layout.table(name), layout.checkpoint(name), trigger, format)
+            for name, summary in summary_streams(raw, families, delay, time_col, labels).items()]
 
 
 def run_pipeline(spark: SparkSession, envelopes: DataFrame, layout: PipelineLayout, raw: bool = True,
                  families: SummaryFamilies = SummaryFamilies(), delay: str = "5 seconds",
                  trigger: str | None = "30 seconds", raw_table: str = "raw_events",
-                 wait_for_raw: bool = False) -> list[StreamingQuery]:
-    """Fans one envelope stream out to the plain raw table and the summary tables.
+                 wait_for_raw: bool = False, time_col: str = "event_time", raw_layout: str = "plain",
+                 format: str = "parquet") -> list[StreamingQuery]:
+    """Fans one envelope stream out to the raw table and the summary tables.
 
     The raw query decodes the JSON once; the summary queries stream from the
-    raw table's folder.  With ``wait_for_raw`` (useful with an available-now
-    trigger) the raw query finishes before the summaries start.
+    raw table.  With ``wait_for_raw`` (useful with an available-now trigger) the
+    raw query finishes before the summaries start.
+
+    ``time_col`` is the time that windows are on.  To window on arrival, take
+    ``processing_time`` of the plain raw table, or ``kafka_timestamp`` with
+    ``raw_layout="lineage"``.
     """
     queries = []
-    raw_path = layout.table(raw_table)
+    raw_target = layout.table(raw_table)
     if raw:
-        q = land_raw_events(envelopes, raw_path, layout.checkpoint(raw_table), "plain", trigger)
+        q = land_raw_events(envelopes, raw_target, layout.checkpoint(raw_table), raw_layout, trigger, format)
         queries.append(q)
         if wait_for_raw:
             q.awaitTermination()
-    if families.tumbling or families.sliding or families.cumulative:
-        raw_stream = spark.readStream.schema(PLAIN_RAW_SCHEMA).parquet(raw_path)
-        queries += run_summaries(raw_stream, layout, families, delay, trigger)
+    if summary_table_names(families):
+        if layout.database:
+            raw_stream = spark.readStream.table(raw_target)
+        else:
+            schema = PLAIN_RAW_SCHEMA if raw_layout == "plain" else LINEAGE_RAW_SCHEMA
+            raw_stream = spark.readStream.schema(schema).format(format).load(raw_target)
+        queries += run_summaries(raw_stream, layout, families, delay, trigger, time_col=time_col, format=format)
     return queries
 
 
