@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder), where ``folder`` holds the table ``labels``,
 and returns a table that is written before the next stage reads it.  All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``, and keep further columns of any name.  A
+null text counts as empty, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_usual(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents within the quality rules of their language and source."""
-    return judge(docs).where("kept").select(docs.columns)
+    return judge(docs.select("lang", "source", F.struct("*").alias("doc")), "doc.text").where("kept").select("doc.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,8 +43,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of 200 bytes or more that occur more than once; a document may end up empty."""
-    cut = without_repeats(docs, 200, whole_characters=True).withColumn("text", F.col("repeats.kept").cast("string"))
-    return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    cut = without_repeats(docs.select(F.struct("*").alias("doc")), 200, "doc.doc_id", "doc.text", whole_characters=True)
+    text = F.col("repeats.kept").cast("string")
+    new = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    return cut.select(*[new.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -85,15 +85,19 @@ def judge(docs: DataFrame, text_col: str = "text", keep_text: bool = True) -> Da
     Without ``keep_text`` the text column is left out and texts are measured once; with it they are measured twice,
     for the limits and for the result, rather than written on the way.
     ``docs`` has lang and source, either of which may be null: null is a language or source of its own.
-    A null or empty text has no words and fails the base rule.
+    A null or empty text has no words and fails the base rule.  Columns of ``docs`` with the names of the three new
+    ones are replaced; all others stay, whatever their names.
     """
-    measured = docs.withColumn("s", text_statistics(text_col)).withColumn("base_failed", base_failed())
+    carried = [c for c in docs.columns if keep_text or c != text_col]
+    measured = (docs.select(F.struct(*carried).alias("row"), "lang", "source", text_statistics(text_col).alias("s"))
+                .withColumn("base_failed", base_failed()))
     if not keep_text:
-        measured = materialize(measured.drop(text_col), docs.sparkSession, "quality-rules")
+        measured = materialize(measured, docs.sparkSession, "quality-rules")
     limits = materialize(quality_limits(measured.select("lang", "source", "s", "base_failed").where(~F.col("base_failed"))),
                          docs.sparkSession, "quality-rules")
     within = reduce(Column.__and__, [_ratio(m).between(F.col(f"low.{m}"), F.col(f"high.{m}")) for m in MEASURES])
     return (measured.join(limits.withColumnsRenamed({"lang": "of_lang", "source": "of_source"}),
                           F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(True)))
-            .drop("low", "high", "of_lang", "of_source"))
+            .select(*[F.col("row").getField(c).alias(c) for c in carried if c not in ("s", "base_failed", "kept")],
+                    "s", "base_failed", "kept"))

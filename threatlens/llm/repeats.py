@@ -290,9 +290,11 @@ def without_repeats(docs: DataFrame, length: int, id_col: str = "doc_id", text_c
     A byte goes if any string of ``length`` bytes that covers it also starts elsewhere, in the same text or another;
     strings never cross texts.  Null and short texts stay whole; a null text counts as empty.  With
     ``whole_characters`` the rest of a character that lost a byte goes too.  Rows that repeat an id are texts of their own.
+    A column of ``docs`` that is called ``repeats`` is replaced; all others stay, whatever their names.
     """
-    keyed = docs.withColumn("doc", F.xxhash64(id_col, text_col))
-    spans = repeated_spans(keyed, length, "doc", text_col)
+    keyed = docs.select(F.xxhash64(id_col, text_col).alias("doc"), F.struct("*").alias("row"))
+    text = f"row.{text_col}"
+    spans = repeated_spans(keyed, length, "doc", text)
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = [_cut(t.as_buffer().to_pybytes() if t.is_valid else b"",
@@ -302,4 +304,5 @@ def without_repeats(docs: DataFrame, length: int, id_col: str = "doc_id", text_c
         return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds.values())], names=list(kinds))
 
     of = F.arrow_udf(cut, "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>").asNondeterministic()
-    return keyed.join(spans, "doc", "left").withColumn("repeats", of(text_col, "spans")).drop("doc", "spans")
+    return keyed.join(spans, "doc", "left").select(
+        *[F.col("row").getField(c).alias(c) for c in docs.columns if c != "repeats"], of(text, "spans").alias("repeats"))
