@@ -101,6 +101,6 @@ def likeness_to_good_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's losses in a model of documents labelled good and harmless and in one of all documents."""
     labels = (_table(spark, folder, "labels").groupBy("doc_id")
               .agg((F.min("quality") == 1).alias("good"), (F.max("toxic") == 0).alias("harmless")))
-    docs = materialize(_table(spark, folder, "documents").select("doc_id", "text")
-                       .join(labels.hint("merge"), "doc_id", "left"), spark, "lm-scores")  # labels grow with the documents
+    docs = (_table(spark, folder, "documents").select("doc_id", "text")
+            .join(labels.hint("merge"), "doc_id", "left"))  # labels grow with the documents
     return lm_scores.cross_entropy_difference(docs, F.col("good") & F.col("harmless")).select("doc_id", "lm.*")
