@@ -12,6 +12,7 @@ nearer one is, and headings count with the block that follows.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -29,7 +30,9 @@ el los las del y al lo como más pero sus le ya o este sí porque esta entre cua
 """.split())
 
 # Tags whose text is never shown as text of the page.
-_SILENT = frozenset("script style noscript template svg math head iframe object canvas audio video select textarea button datalist".split())
+_SILENT = frozenset("script style title noscript template svg math iframe object canvas audio video select textarea button datalist".split())
+# Those whose content is no markup: without an end tag it runs to the end of the page.
+_RAW = frozenset("script style title iframe textarea".split())
 # Tags that hold menus, page headers and footers, side notes and forms.
 _SIDE = frozenset("nav footer aside form menu dialog".split())
 # Tags that run inside a line; any other tag ends a block.
@@ -62,31 +65,53 @@ class _Blocks:
 
     def __init__(self):
         self.found: list[tuple[str, int, bool, bool]] = []
+        self.within: list[list[int]] = []  # where the elements start that only their names mark, for each block
         self.parts: list[str] = []
         self.linked = 0
 
-    def end(self, side: bool, heading: bool) -> None:
+    def end(self, side: bool, heading: bool, within: list[int]) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
                 self.found.append((text, self.linked, side, heading))
+                self.within.append(within)
             self.parts, self.linked = [], 0
 
 
 def _is_side(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in _SIDE or (tag == "header" and not in_article):
-        return True
-    if not attributes or tag in ("html", "body", "main", "article"):
+    return tag in _SIDE or (tag == "header" and not in_article) or (
+        tag not in ("html", "head", "body", "main", "article") and bool(_HIDDEN.search(attributes)))
+
+
+def _is_named_side(tag: str, attributes: str, in_article: bool) -> bool:
+    if not attributes or tag in ("html", "head", "body", "main", "article"):
         return False
     names = [_CAMEL.sub("-", value).replace("_", "-") for value in _NAMES.findall(attributes)]
-    return bool(_HIDDEN.search(attributes)) or any(
-        _MARKED.search(name) or not in_article and _HEADER.search(name) for name in names)
+    return any(_MARKED.search(name) or not in_article and _HEADER.search(name) for name in names)
 
 
 def page_blocks(html: str) -> list[tuple[str, int, bool, bool]]:
-    """The blocks of a page in order; broken markup is read as far as it goes and never fails."""
+    """The blocks of a page in order; broken markup is read as far as it goes and never fails.
+
+    An element that only its name marks, such as "content has-sidebar", is no side element if it holds most of the page's long text.
+    """
+    blocks, has_main = _read(html, frozenset())
+    if has_main:
+        return blocks.found
+    held, total = Counter(), 0
+    for (text, linked, side, heading), within in zip(blocks.found, blocks.within):
+        if (within or not side) and _first_pass(text, linked, False, heading):
+            total += len(text)
+            held.update(dict.fromkeys(within, len(text)))
+    wrappers = frozenset(start for start, n in held.items() if 2 * n > total)
+    return _read(html, wrappers)[0].found if wrappers else blocks.found
+
+
+def _read(html: str, wrappers: frozenset[int]) -> tuple[_Blocks, bool]:
+    """Blocks of a page, and whether it has a main element; names of elements that start at ``wrappers`` don't count."""
     blocks = _Blocks()
     open_tags: list[tuple[str, int]] = []  # every open element that isn't void, and what it adds to ``side``
+    named: list[tuple[int, int]] = []  # open elements that only their names mark: place in ``open_tags`` and start
     side = links = articles = 0
     seen_main = False
     at, size = 0, len(html)
@@ -94,6 +119,11 @@ def page_blocks(html: str) -> list[tuple[str, int, bool, bool]]:
     def heading() -> bool:
         return any(t in _HEADINGS for t, _ in open_tags[-3:])
 
+    def within() -> list[int]:
+        while named and named[-1][0] >= len(open_tags):
+            named.pop()
+        return [start for _, start in named] if len(named) == side else []  # else a side element or hidden one is open too
+
     def text(upto: int) -> None:
         if upto > at:
             shown = unescape(html[at:upto])
@@ -115,7 +145,7 @@ def page_blocks(html: str) -> list[tuple[str, int, bool, bool]]:
             blocks.parts.append(" ")
             continue
         if tag not in _INLINE:
-            blocks.end(side > 0, heading())
+            blocks.end(side > 0, heading(), within())
         if closing:
             if any(t == tag for t, _ in open_tags):
                 while open_tags:
@@ -126,22 +156,30 @@ def page_blocks(html: str) -> list[tuple[str, int, bool, bool]]:
                     if name == tag:
                         break
         elif tag in _SILENT:
+            if token[3].endswith("/"):  # empty, unless the slash belongs to an attribute and its end tag comes next
+                following = re.compile(rf"<(/?){tag}(?![^\s/>])", re.I).search(html, at)
+                if tag in ("svg", "math") or not following or not following[1]:
+                    continue
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
-            at = end.end() if end else size
+            at = end.end() if end else size if tag in _RAW else at
         elif tag not in _VOID and not token[3].endswith("/"):
             for name in _CLOSES.get(tag, ()):
                 if open_tags and open_tags[-1][0] == name:
                     side -= open_tags.pop()[1]
                     break
+            within()  # forgets closed elements before others take their places
             adds = int(_is_side(tag, token[3], articles > 0))
+            if not adds and token.start() not in wrappers and _is_named_side(tag, token[3], articles > 0):
+                adds = 1
+                named.append((len(open_tags), token.start()))
             if tag in ("article", "main") and not seen_main and not any(t in _SIDE for t, _ in open_tags):
                 adds, seen_main = -side, True  # a wrapper named after its sidebar still holds the article
             open_tags.append((tag, adds))
             side += adds
             links += tag == "a"
             articles += tag == "article"
-    blocks.end(side > 0, heading())
-    return blocks.found
+    blocks.end(side > 0, heading(), within())
+    return blocks, seen_main
 
 
 def _first_pass(text: str, linked: int, side: bool, heading: bool) -> bool | None:
