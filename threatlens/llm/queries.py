@@ -10,9 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlens.llm import (html_text, lm_scores, packing, pieces, quality_model, quality_rules, repeats, simhash, token_files,
-                            vector_links)
+from threatlens.llm import (fill_in_middle, html_text, lm_scores, mixing, packing, pieces, quality_model, quality_rules, repeats,
+                            simhash, token_files, vector_codes, vector_links)
 from threatlens.llm.statistics import text_statistics
+from threatlens.operators.sequence import null_safe_join
 from threatlens.sources.storage import materialize, new_run_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -21,6 +22,8 @@ PACKED_END, STORED_END = 2, 1
 SIMHASH_WORDS, SIMHASH_BITS = 3, 2
 LEAST_COSINE = 0.93
 REPEATED_BYTES = 200
+SOURCE_WEIGHTS = (5, 2, 1)
+CODE_PARTS, CODE_ENTRIES, CODE_ROUNDS = 4, 256, 4
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -104,3 +107,27 @@ def likeness_to_good_text(spark: SparkSession, folder: str) -> DataFrame:
     docs = (_table(spark, folder, "documents").select("doc_id", "text")
             .join(labels.hint("merge"), "doc_id", "left"))  # labels grow with the documents
     return lm_scores.cross_entropy_difference(docs, F.col("good") & F.col("harmless")).select("doc_id", "lm.*")
+
+
+def texts_with_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut in three for fill-in-middle training, with checksums of its new form and of the text rebuilt from it."""
+    key = F.concat(F.lit("1:"), F.col("doc_id").cast("string"))
+    cut = _table(spark, folder, "documents").select("doc_id", fill_in_middle.fill_in_middle(F.col("text"), key).alias("cut"))
+    return cut.select("doc_id", "cut.n", "cut.form", "cut.prefix_chars", "cut.middle_chars", F.sha2("cut.output", 256).alias("output_sha256"),
+                      F.sha2(fill_in_middle.restored(F.col("cut.output"), F.col("cut.form")), 256).alias("restored_sha256"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size in words and how many words of it a mix takes that weighs sources 5, 2 and 1 in turn."""
+    taken = mixing.repetitions(_table(spark, folder, "documents"), SOURCE_WEIGHTS)
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's four-byte code and what it loses by it, alone and over its label."""
+    vectors = _table(spark, folder, "embeddings").select(F.struct("vec_id", "label").alias("key"), "embedding")
+    codes, codebooks = vector_codes.compress(vectors, "key", "embedding", CODE_PARTS, CODE_ENTRIES, CODE_ROUNDS)
+    codes = materialize(codes.select("key.*", F.lower(F.hex("code")).alias("code"), "error"), spark, "vector-codes")
+    labels = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return null_safe_join(codes, labels, ["label"]).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_checksum(codebooks)).alias("codebooks_sha256"))
