@@ -146,3 +146,19 @@ def burst_flags(summary: DataFrame, min_threats: int = 3, duration: Column | Non
         "session_duration_seconds": duration.cast("long"),
         "event_burst_detected": F.col("threat_count") >= F.lit(min_threats),
     })
+
+
+def is_outlier(value: Column, n: Column, total: Column, squares: Column, deviations: int = 3, least: int = 2) -> Column:
+    """Whether a count exceeds the mean of ``n`` earlier ones by more than some sample standard deviations.
+
+    ``total`` and ``squares`` are the sums of the earlier counts and of their squares.  Both sides are compared squared
+    and in whole numbers, so that a count exactly at the limit never passes; False with fewer than ``least`` earlier ones.
+    """
+    def whole(x: Column) -> Column:
+        return x.cast("decimal(19,0)")
+
+    above = whole(n * value - total)
+    spread = whole(n * squares - total * total)
+    return F.coalesce((n >= least) & (above > 0)
+                      & (above * above * (n - 1).cast("decimal(10,0)") > F.lit(deviations ** 2).cast("decimal(10,0)") * n.cast("decimal(10,0)") * spread),
+                      F.lit(False))

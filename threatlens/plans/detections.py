@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threatlens.functions.metrics import is_outlier
 from threatlens.functions.schema import GROUP_KEYS
 from threatlens.operators.relational import scope_windows, top_windows
 from threatlens.operators.sequence import day_bucket, null_safe_join, over_preceding, previous_value
@@ -241,3 +242,37 @@ def incident_timeline(events: DataFrame, gap_seconds: int = 300, min_threats: in
     return null_safe_join(ev, burst, [*GROUP_KEYS, "slot"]).select(
         *GROUP_KEYS, "session_start", "session_end", seq.alias("seq"), "event_id", "event_time", "event_type",
         "severity", "threat_detected", "threat_type", "result", "kafka_partition", "kafka_offset")
+
+
+def with_trailing_counts(windows: DataFrame, history: int = 12, metric: str = "threat_count") -> DataFrame:
+    """Adds ``before``: number, sum and sum of squares of a count over the device's up to ``history`` windows just before."""
+    def frame(column):
+        return lambda w: column.over(w.rowsBetween(-history, -1))
+
+    return over_preceding(
+        windows, list(GROUP_KEYS), [F.col("window_end")],
+        {"_n": frame(F.count(metric)), "_sum": frame(F.sum(metric)), "_squares": frame(F.sum(F.col(metric) * F.col(metric)))},
+        halo=history, bucket=day_bucket("window_end"),
+    ).withColumn("before", F.struct(F.col("_n").alias("n"), F.col("_sum").alias("total"), F.col("_squares").alias("squares"))).drop(
+        "_n", "_sum", "_squares")
+
+
+EVIDENCE_COLUMNS = ["event_type", "severity", "threat_type", "user", "process_name", "file_path", "action", "result", "ip_address",
+                    "kafka_partition", "kafka_offset"]
+
+
+def threat_hunt_evidence(events: DataFrame, windows: DataFrame, minutes: int = 5, history: int = 12) -> DataFrame:
+    """The threat events behind every window whose threat count stands out from the device's windows before it.
+
+    ``windows`` are the fixed-window summaries of ``events``.  A window is compared with up to ``history`` existing ones
+    directly before it, at least two, and must exceed their mean by more than three sample standard deviations.
+    """
+    before = F.col("before")
+    found = with_trailing_counts(windows.select(*GROUP_KEYS, "window_start", "window_end", "threat_count"), history).where(
+        is_outlier(F.col("threat_count"), before["n"], before["total"], before["squares"]))
+    found = found.withColumn("trailing_mean", before["total"] / before["n"]).drop("before")
+    threats = (timed_events(events).where("threat_detected")
+               .withColumn("window_start", F.window("event_time", f"{int(minutes)} minutes")["start"])
+               .select(*GROUP_KEYS, "window_start", "event_id", "event_time", *EVIDENCE_COLUMNS))
+    return null_safe_join(threats, found, [*GROUP_KEYS, "window_start"]).select(
+        *GROUP_KEYS, "window_start", "window_end", "threat_count", "trailing_mean", "event_id", "event_time", *EVIDENCE_COLUMNS)

@@ -29,6 +29,7 @@ from threatlens.functions.schema import (
 )
 from threatlens.operators import windows as W
 from threatlens.operators.relational import instant, minutes_before, stack_summaries
+from threatlens.plans import audits as A
 from threatlens.plans import detections as D
 from threatlens.plans import reports as R
 from threatlens.sources import tables
@@ -214,6 +215,29 @@ def campaign_investigation_from_sessions(spark, data_dir):
     return D.campaign_investigation(_sessions(spark, data_dir), with_keys=True)
 
 
+def threat_hunt_evidence(spark, data_dir):
+    """The threat events behind every 5-minute window whose threat count stands out in its device's history."""
+    windows = materialize(W.tumbling_summary(events(spark, data_dir), 5), spark, "summaries")
+    return D.threat_hunt_evidence(events(spark, data_dir), windows)
+
+
+# ------------------------------------------------------------ audits of landed and stored rows
+
+def lost_and_repeated_offsets(spark, data_dir):
+    """Runs of topic records that never reached the raw table or reached it more than once."""
+    return A.offset_findings(events(spark, data_dir))
+
+
+def windows_losing_late_events(spark, data_dir, delay_seconds: int = 5):
+    """The 5-minute windows of which live summaries lose late events, and the lateness bound that would keep them."""
+    return A.windows_losing_events(table(spark, data_dir, "event_envelopes"), delay_seconds)
+
+
+def stored_summaries_against_events(spark, data_dir):
+    """Stored fixed windows that are missing, unfounded, wrong or repeated against those of the raw events."""
+    return A.summary_findings(_stored(spark, data_dir, "tumbling_summaries"), W.stacked_tumbling_summaries(events(spark, data_dir)))
+
+
 # ------------------------------------------------------------ reports on stored summaries
 
 def _stored(spark, data_dir, name):

@@ -452,3 +452,49 @@ SELECT topic, "partition", "offset", "timestamp", "key", value,
             WHEN txt = '' OR NOT json_valid(txt) THEN 'not_json'
             ELSE 'not_object' END AS reason
 FROM e WHERE value IS NULL OR txt = '' OR NOT json_valid(txt) OR json_type(txt::JSON) <> 'OBJECT'"""
+
+# Neighbouring landed offsets show the gaps; repeated offsets form runs where offset less row number stays the same.
+LOST_AND_REPEATED_OFFSETS = """WITH landed AS (
+  SELECT kafka_partition, kafka_offset, count(*) AS n FROM endpoint_events GROUP BY 1, 2),
+near AS (SELECT *, lag(kafka_offset) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) AS previous FROM landed),
+again AS (SELECT *, kafka_offset - row_number() OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) AS run
+          FROM landed WHERE n > 1)
+SELECT kafka_partition, 'missing' AS finding, previous + 1 AS first_offset, kafka_offset - 1 AS last_offset, 0::BIGINT AS extra_rows
+FROM near WHERE kafka_offset > previous + 1
+UNION ALL
+SELECT kafka_partition, 'repeated', min(kafka_offset), max(kafka_offset), sum(n - 1)::BIGINT FROM again GROUP BY kafka_partition, run"""
+
+_COUNT_COLUMNS = ["total_events", "threat_count", "high_severity_count", "critical_severity_count", "medium_severity_count",
+                  "low_severity_count", "unique_threat_types", "blocked_count", "allowed_count", "failed_login_count",
+                  "malware_count", "data_exfiltration_count"]
+_WINDOW_KEYS = ["customer_id", "device_id", "window_start", "window_end", "window_duration_minutes"]
+
+STORED_SUMMARIES_AGAINST_EVENTS = f"""WITH expected AS ({TUMBLING_SUMMARIES_ALL_SIZES}),
+stored AS (SELECT * REPLACE (timezone('UTC', window_start) AS window_start, timezone('UTC', window_end) AS window_end) FROM tumbling_summaries),
+both_sides AS (
+  SELECT {", ".join(f"coalesce(s.{k}, e.{k}) AS {k}" for k in _WINDOW_KEYS)},
+         s.total_events IS NOT NULL AS is_stored, e.total_events IS NOT NULL AS is_expected,
+         {" OR ".join(f"s.{c} IS DISTINCT FROM e.{c}" for c in _COUNT_COLUMNS)} AS differs,
+         coalesce(e.total_events, 0) AS expected_events, coalesce(e.threat_count, 0) AS expected_threats
+  FROM stored s FULL JOIN expected e ON {" AND ".join(f"s.{k} IS NOT DISTINCT FROM e.{k}" for k in _WINDOW_KEYS)})
+SELECT * FROM (
+  SELECT {", ".join(_WINDOW_KEYS)},
+         CASE WHEN NOT bool_or(is_stored) THEN 'missing' WHEN NOT bool_or(is_expected) THEN 'unfounded'
+              WHEN bool_or(differs) THEN 'wrong' WHEN count(*) > 1 THEN 'repeated' END AS finding,
+         count(*) FILTER (WHERE is_stored) AS stored_rows, max(expected_events) AS expected_events, max(expected_threats) AS expected_threats
+  FROM both_sides GROUP BY ALL) WHERE finding IS NOT NULL"""
+
+# A count x stands out from n earlier ones with sum s and sum of squares q if (n x - s)^2 (n - 1) > 9 n (n q - s^2) and n x > s.
+THREAT_HUNT_EVIDENCE = f"""WITH windows AS ({TUMBLING_SUMMARY_5MIN}),
+compared AS (
+  SELECT *, count(*) OVER t AS n, sum(threat_count) OVER t AS s, sum(threat_count * threat_count) OVER t AS q FROM windows
+  WINDOW t AS (PARTITION BY customer_id, device_id ORDER BY window_end ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)),
+found AS (SELECT * FROM compared WHERE n >= 2 AND n * threat_count > s
+          AND (n * threat_count - s) * (n * threat_count - s) * (n - 1) > 9 * n * (n * q - s * s)),
+{_EVENTS}
+SELECT f.customer_id, f.device_id, f.window_start, f.window_end, f.threat_count, f.s::DOUBLE / f.n AS trailing_mean,
+       e.event_id, e.event_time, e.event_type, e.severity, e.threat_type, e."user", e.process_name, e.file_path, e.action, e.result,
+       e.ip_address, e.kafka_partition, e.kafka_offset
+FROM found f JOIN ev e ON f.customer_id IS NOT DISTINCT FROM e.customer_id AND f.device_id IS NOT DISTINCT FROM e.device_id
+ AND e.event_time >= f.window_start AND e.event_time < f.window_end
+WHERE e.threat_detected"""
