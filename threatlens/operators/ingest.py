@@ -73,12 +73,16 @@ def raw_events_with_lineage(envelopes: DataFrame, now=None) -> DataFrame:
     return ev.withColumns(calendar_parts("event_timestamp")).select(*LINEAGE_RAW_COLUMNS)
 
 
-def raw_events_plain(envelopes: DataFrame, now=None) -> DataFrame:
-    """The 29-column raw rows from envelopes holding JSON objects; others are skipped."""
-    ev = (parse_valid_events(envelopes.select("value"))
+def raw_events_plain(envelopes: DataFrame, now=None, arrival: bool = False) -> DataFrame:
+    """The 29-column raw rows from envelopes holding JSON objects; others are skipped.
+
+    With ``arrival``, the broker time of the record follows as ``kafka_timestamp``.
+    """
+    broker_time = [F.col("timestamp").alias("kafka_timestamp")] if arrival else []
+    ev = (parse_valid_events(envelopes.select("value", *broker_time))
           .withColumn("event_time", parse_event_time("timestamp"))
           .withColumn("processing_time", _now(now)))
-    return ev.withColumns(calendar_parts("event_time")).select(*PLAIN_RAW_COLUMNS)
+    return ev.withColumns(calendar_parts("event_time")).select(*PLAIN_RAW_COLUMNS, *["kafka_timestamp"] * arrival)
 
 
 def quarantined_envelopes(envelopes: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def _minutes(n: int) -> str:
     return f"{int(n)} minutes"
 
 
-def _floor_time(t: Column, seconds: int) -> Column:
+def floor_time(t: Column, seconds: int) -> Column:
     """Epoch-aligned floor of a timestamp to a multiple of ``seconds``."""
     step = seconds * MICROS
     return F.timestamp_micros(F.floor(F.unix_micros(t) / F.lit(step)).cast("long") * F.lit(step))
@@ -125,7 +125,7 @@ def stacked_tumbling_summaries(events: DataFrame, sizes: Iterable[int] = (5, 15,
     if any(n % base for n in sizes):
         raise ValueError(f"window sizes {sizes} must be multiples of the smallest")
     state = tumbling_state(events, base, time_col, labels)
-    starts = F.array(*[F.struct(F.lit(n).alias("n"), _floor_time(F.col("window_start"), n * 60).alias("s"))
+    starts = F.array(*[F.struct(F.lit(n).alias("n"), floor_time(F.col("window_start"), n * 60).alias("s"))
                        for n in sizes])
     tagged = state.withColumn("_w", F.explode(starts)).drop("window_start", "window_end")
     merged = (tagged.groupBy(*GROUP_KEYS, F.col("_w.n").alias("window_duration_minutes"),
@@ -168,7 +168,7 @@ def sliding_summary(events: DataFrame, size: int = 5, slide: int = 1, time_col:
 def sliding_state(state: DataFrame, size: int = 5, slide: int = 1) -> DataFrame:
     """Merges aligned partial states of ``slide``-minute (or finer, dividing) buckets into sliding windows."""
     back = F.explode(F.sequence(F.lit(0), F.lit(size // slide - 1)))
-    spread = (state.withColumn("_bucket", _floor_time(F.col("window_start"), slide * 60))
+    spread = (state.withColumn("_bucket", floor_time(F.col("window_start"), slide * 60))
               .withColumn("_back", back)
               .withColumn("_start", F.col("_bucket") - F.make_dt_interval(mins=F.col("_back") * F.lit(slide)))
               .drop("window_start", "window_end", "_back", "_bucket"))
@@ -180,7 +180,7 @@ def sliding_state(state: DataFrame, size: int = 5, slide: int = 1) -> DataFrame:
 def cumulative_state(state: DataFrame, step: int = 5, steps: int = 12) -> DataFrame:
     """Merges aligned partial states of step-long (or finer, dividing) buckets into period-to-date steps."""
     period_s = step * steps * 60
-    p = _floor_time(F.col("window_start"), period_s)
+    p = floor_time(F.col("window_start"), period_s)
     first_k = (F.floor((F.unix_micros("window_start") - F.unix_micros(p)) / F.lit(step * 60 * MICROS))
                .cast("int") + F.lit(1))
     expanded = (state.withColumn("period_start", p)
@@ -226,7 +226,7 @@ def cumulative_summary(events: DataFrame, step: int = 5, steps: int = 12, time_c
         # One real window column per row keeps append-mode eviction: windows of
         # the period's length sliding by one step, kept while they end inside
         # the period the event starts in, then re-labelled with the period start.
-        p = _floor_time(F.col(time_col), period_s)
+        p = floor_time(F.col(time_col), period_s)
         ev = ev.withColumn("period_start", p)
         w = F.window(time_col, _minutes(step * steps), _minutes(step))
         state = (ev.groupBy(*GROUP_KEYS, "period_start", w.alias("w"))

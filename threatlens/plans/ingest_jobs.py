@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,6 @@ from threatlens.streaming import pipeline as P
 log = logging.getLogger(__name__)
 
 SNAPSHOT_AS_OF = "2026-03-15T00:00:00Z"
-LATENESS = "4 days"  # devices that were offline report up to three days late
 INVESTIGATED_CUSTOMER = "cust_00001"
 INVESTIGATED_DATES = (dt.date(2026, 3, 10), dt.date(2026, 3, 12))
 
@@ -58,9 +58,6 @@ def envelope_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_event_stream(spark, data_dir, file_name="event_envelopes.parquet")
 
 
-# A column of every table, to count rows of tables that may have none yet.
-_ANY_TABLE = "device_id string"
-
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
@@ -98,25 +95,6 @@ def quarantine_unparseable_payloads(spark: SparkSession, data_dir: str) -> DataF
     return tables.read_table(spark, f"{run}/quarantine", QUARANTINE_SCHEMA).select(*QUARANTINE_SCHEMA.fieldNames())
 
 
-def fan_out_raw_and_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deployed entry point: topic -> plain raw table -> six summary tables.
-
-    Returns one row per table written with its row count.  Windows still open
-    when the input ends stay in the checkpointed state, as on a live stream.
-    """
-    layout = P.resume_layout(new_run_folder(spark, "fan_out_raw_and_summaries"))
-    qs = P.run_pipeline(spark, envelope_stream(spark, data_dir), layout, delay=LATENESS,
-                        trigger="available_now", wait_for_raw=True)
-    P.await_all(qs)
-    names = ["raw_events"] + P.summary_table_names(P.SummaryFamilies())
-    counts = None
-    for name in names:
-        c = spark.read.schema(_ANY_TABLE).parquet(layout.table(name)).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), F.col("rows"))
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
-
-
 def threat_percentage_alerts(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Streams the stored sliding summaries and appends an alert per window above the threshold."""
     use_utc(spark)
@@ -283,10 +261,11 @@ def backfill_raw_and_summaries(envelopes: DataFrame, root: str, sizes=(5, 15, 30
 def backfill_raw_and_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reprocesses the stored wire records in batch into the raw and summary tables; returns row counts."""
     run = new_run_folder(spark, "backfill_raw_and_summaries")
-    written = backfill_raw_and_summaries(_table(spark, data_dir, "event_envelopes"), run)
-    counts = None
-    for name, path in written.items():
-        c = spark.read.schema(_ANY_TABLE).parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), F.col("rows"))
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    return table_sizes(spark, backfill_raw_and_summaries(_table(spark, data_dir, "event_envelopes"), run))
+
+
+def table_sizes(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """(table_name, rows) of tables given by their folders."""
+    counts = [spark.read.schema("device_id string").parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("table_name"), "rows") for name, path in folders.items()]
+    return reduce(DataFrame.unionByName, counts)

@@ -3,8 +3,8 @@
 The deployed shape is one stream of wire records fanned out to the raw table
 and six windowed summaries.  Each Spark streaming query reads its source and
 commits on its own, so the JSON is decoded once: the raw table is landed from
-the topic, and the summaries stream from the raw table.  Each table has its own
-checkpoint; reusing the checkpoints resumes from the committed offsets and
+the topic, one query aggregates its events into the windows of all six tables,
+and each table takes its own closed windows.  Every query has its own checkpoint; reusing the checkpoints resumes from the committed offsets and
 window state, and a fresh start takes new checkpoints *and* new table folders
 (a new checkpoint on an old file-sink folder would silently skip batches).
 
@@ -19,15 +19,16 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from threatlens.functions.event_time import parse_event_time
-from threatlens.functions.metrics import DEFAULT_LABELS, IndicatorLabels
+from threatlens.functions.metrics import DEFAULT_LABELS, IndicatorLabels, burst_flags, finalize_metrics, partial_metrics
 from threatlens.functions.schema import (
     EVENT_SCHEMA,
+    GROUP_KEYS,
     inactivity_table_name,
     sliding_table_name,
     session_table_name,
@@ -53,6 +54,8 @@ LINEAGE_RAW_SCHEMA = T.StructType(
        T.StructField("event_timestamp", T.TimestampType(), True)]
     + [T.StructField(c, T.IntegerType(), True) for c in ("event_year", "event_month", "event_day", "event_hour")]
 )
+ARRIVAL_RAW_SCHEMA = T.StructType([*PLAIN_RAW_SCHEMA.fields, T.StructField("kafka_timestamp", T.TimestampType(), True)])
+RAW_SCHEMAS = {"lineage": LINEAGE_RAW_SCHEMA, "plain": PLAIN_RAW_SCHEMA, "arrival": ARRIVAL_RAW_SCHEMA}
 
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -83,12 +86,13 @@ def land_raw_events(envelopes: DataFrame, target: str, checkpoint: str, layout:
     """Streams wire records into the raw table, partitioned by event date.
 
     ``lineage`` keeps every record (undecodable ones as null rows) with broker
-    lineage; ``plain`` skips records that are not JSON objects.
+    lineage; ``plain`` skips records that are not JSON objects, and ``arrival``
+    is the same with the broker time as ``kafka_timestamp``.
     """
     if layout == "lineage":
         raw = ingest.raw_events_with_lineage(envelopes)
-    elif layout == "plain":
-        raw = ingest.raw_events_plain(envelopes)
+    elif layout in ("plain", "arrival"):
+        raw = ingest.raw_events_plain(envelopes, arrival=layout == "arrival")
     else:
         raise ValueError(f"unknown raw layout {layout!r}")
     return write_raw_events(raw, target, checkpoint, trigger, format)
@@ -121,22 +125,53 @@ def summary_table_names(families: SummaryFamilies) -> list[str]:
     return names
 
 
-def summary_streams(raw: DataFrame, families: SummaryFamilies = SummaryFamilies(),
-                    delay: str = "5 seconds", time_col: str = "event_time",
-                    labels: IndicatorLabels = DEFAULT_LABELS) -> dict[str, DataFrame]:
-    """The windowed summaries of a raw event stream, keyed by table name."""
-    ev = with_lateness(raw, delay, time_col)
-    out = {}
-    for n in families.tumbling:
-        out[tumbling_table_name(n)] = W.tumbling_summary(ev, n, time_col, labels)
+def window_places(families: SummaryFamilies, time_col: str) -> Column:
+    """Every fixed, sliding and hour-to-date window that holds a time: an array of (table_name, window_start, window_end)."""
+    t = F.col(time_col)
+
+    def place(table: str, start: Column, minutes: int) -> Column:
+        return F.struct(F.lit(table).alias("table_name"), start.alias("window_start"),
+                        (start + F.make_dt_interval(mins=F.lit(minutes))).alias("window_end"))
+
+    places = [place(tumbling_table_name(n), W.floor_time(t, n * 60), n) for n in families.tumbling]
     if families.sliding:
         size, slide = families.sliding
-        out[sliding_table_name(size)] = W.sliding_summary(ev, size, slide, time_col, labels)
+        last = W.floor_time(t, slide * 60)
+        places += [place(sliding_table_name(size), last - F.make_dt_interval(mins=F.lit(back)), size) for back in range(0, size, slide)]
     if families.cumulative:
         step, steps = families.cumulative
-        out[session_table_name(step)] = W.cumulative_summary(ev, step, steps, time_col, labels)
-    if families.sessions:
-        out[inactivity_table_name(families.sessions)] = W.session_summary(ev, families.sessions * 60, time_col, labels)
+        places += [place(session_table_name(step), W.floor_time(t, step * steps * 60), step * k) for k in range(1, steps + 1)]
+    return F.filter(F.array(*places), lambda place: place["window_end"] > t)
+
+
+def closed_windows(events: DataFrame, families: SummaryFamilies = SummaryFamilies(), time_col: str = "event_time",
+                   labels: IndicatorLabels = DEFAULT_LABELS) -> DataFrame:
+    """The windows of all summary tables but inactivity sessions, told apart by ``table_name``, from one aggregation.
+
+    On a stream, ``events`` carries a watermark on ``time_col``.  Spark knows a window that can close by the watermark's
+    mark on its column, which window() copies from the time column; here the end of a window takes that mark.
+    """
+    timed = W.timed_events(events, time_col)
+    placed = timed.withColumn("_place", F.explode(window_places(families, time_col)))
+    end = F.col("_place.window_end").alias("window_end", metadata=timed.schema[time_col].metadata)
+    state = (placed.select(*timed.columns, F.col("_place.table_name").alias("table_name"),
+                           F.col("_place.window_start").alias("window_start"), end)
+             .groupBy("table_name", *GROUP_KEYS, "window_start", "window_end").agg(*partial_metrics(labels)))
+    return finalize_metrics(state, [F.col("table_name")])
+
+
+def summary_tables(windows: DataFrame, families: SummaryFamilies = SummaryFamilies()) -> dict[str, DataFrame]:
+    """The rows of :func:`closed_windows` as one summary for each table, keyed by its name."""
+    def of(name: str, **minutes: int) -> DataFrame:
+        own = windows.where(F.col("table_name") == name).drop("table_name")
+        return own.withColumns({column: F.lit(value).cast("int") for column, value in minutes.items()}) if minutes else own
+
+    out = {tumbling_table_name(n): of(tumbling_table_name(n), window_duration_minutes=n) for n in families.tumbling}
+    if families.sliding:
+        size, slide = families.sliding
+        out[sliding_table_name(size)] = of(sliding_table_name(size), window_duration_minutes=size, slide_interval_minutes=slide)
+    if families.cumulative:
+        out[session_table_name(families.cumulative[0])] = burst_flags(of(session_table_name(families.cumulative[0])))
     return out
 
 
@@ -175,10 +210,30 @@ def run_summaries(raw: DataFrame, layout: PipelineLayout, families: SummaryFamil
                   delay: str = "5 seconds", trigger: str | None = "30 seconds",
                   labels: IndicatorLabels = DEFAULT_LABELS, time_col: str = "event_time",
                   format: str = "parquet") -> list[StreamingQuery]:
-    """Starts one appending query per summary table."""
-    prefer_rocksdb_state(raw.sparkSession)
-    return [write_summary(summary, layout.table(name), layout.checkpoint(name), trigger, format)
-            for name, summary in summary_streams(raw, families, delay, time_col, labels).items()]
+    """Starts the queries that keep the summary tables.
+
+    One query reads the events and keeps the open windows of all tables; it appends closed ones to one folder.  From
+    there a small query without state fills each table.  Every step commits on its own, so a failure repeats nothing.
+    Inactivity sessions have a query of their own.  With an available-now trigger a step waits for the one before.
+    """
+    spark = raw.sparkSession
+    prefer_rocksdb_state(spark)
+    events = with_lateness(raw, delay, time_col)
+    queries = []
+    if families.sessions:
+        name = inactivity_table_name(families.sessions)
+        sessions = W.session_summary(events, families.sessions * 60, time_col, labels)
+        queries.append(write_summary(sessions, layout.table(name), layout.checkpoint(name), trigger, format))
+    if families.tumbling or families.sliding or families.cumulative:
+        windows = closed_windows(events, families, time_col, labels)
+        folder = f"{layout.root}/closed_windows"
+        queries.append(append_stream(windows, folder, layout.checkpoint("closed_windows"), ["table_name"], trigger))
+        if trigger in (None, "available_now"):
+            await_all(queries[-1:])
+        stored = spark.readStream.schema(windows.schema).parquet(folder)
+        queries += [write_summary(summary, layout.table(name), layout.checkpoint(name), trigger, format)
+                    for name, summary in summary_tables(stored, families).items()]
+    return queries
 
 
 def run_pipeline(spark: SparkSession, envelopes: DataFrame, layout: PipelineLayout, raw: bool = True,
@@ -192,9 +247,9 @@ def run_pipeline(spark: SparkSession, envelopes: DataFrame, layout: PipelineLayo
     raw table.  With ``wait_for_raw`` (useful with an available-now trigger) the
     raw query finishes before the summaries start.
 
-    ``time_col`` is the time that windows are on.  To window on arrival, take
-    ``processing_time`` of the plain raw table, or ``kafka_timestamp`` with
-    ``raw_layout="lineage"``.
+    ``time_col`` is the time that windows are on.  To window on arrival at the
+    broker, take ``kafka_timestamp`` with ``raw_layout="arrival"``, or with
+    ``"lineage"``, which counts records that are not events too.
     """
     queries = []
     raw_target = layout.table(raw_table)
@@ -207,8 +262,7 @@ def run_pipeline(spark: SparkSession, envelopes: DataFrame, layout: PipelineLayo
         if layout.database:
             raw_stream = spark.readStream.table(raw_target)
         else:
-            schema = PLAIN_RAW_SCHEMA if raw_layout == "plain" else LINEAGE_RAW_SCHEMA
-            raw_stream = spark.readStream.schema(schema).format(format).load(raw_target)
+            raw_stream = spark.readStream.schema(RAW_SCHEMAS[raw_layout]).format(format).load(raw_target)
         queries += run_summaries(raw_stream, layout, families, delay, trigger, time_col=time_col, format=format)
     return queries
 
