@@ -9,6 +9,8 @@ so reruns agree.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
@@ -19,18 +21,30 @@ PLAIN, SUFFIX_FIRST, PREFIX_FIRST = "plain", "spm", "psm"
 CODE_POINT = r"(?s:.)"
 
 
-def cuts(text: str, low: int, high: int, units: regex.Pattern) -> tuple[int, int, int] | None:
-    """Units of a text, and the code points before its middle and before its suffix; None if units don't cover it.
+class Cut(NamedTuple):
+    """A text's number of units, the form it took, the code points of prefix and middle, and the text in that form."""
+
+    n: int | None
+    form: str
+    prefix_chars: int | None
+    middle_chars: int | None
+    output: str
+
+
+def cut(text: str, low: int, high: int, form: str, units: regex.Pattern) -> Cut:
+    """The text in the wanted form, or plain if it is empty, holds a mark or isn't covered by units.
 
     ``low`` and ``high`` are any two numbers; their remainders by the number of possible cuts choose the cuts.
     """
     found = units.fullmatch(text)
-    if found is None:
-        return None
-    ends = found.ends(1)
-    n = len(ends)
-    first, second = sorted((low % (n + 1), high % (n + 1)))
-    return n, ends[first - 1] if first else 0, ends[second - 1] if second else 0
+    ends = found.ends(1) if found else None
+    n = len(ends) if found else None
+    if form == PLAIN or not n or any(mark in text for mark in (PREFIX, SUFFIX, MIDDLE)):
+        return Cut(n, PLAIN, None, None, text)
+    first, second = (ends[k - 1] if k else 0 for k in sorted((low % (n + 1), high % (n + 1))))
+    prefix, middle, suffix = PREFIX + text[:first], MIDDLE + text[first:second], SUFFIX + text[second:]
+    output = suffix + prefix + middle if form == SUFFIX_FIRST else prefix + suffix + middle
+    return Cut(n, form, first, second - first, output)
 
 
 def _hash_group(key: Column, group: int) -> Column:
@@ -49,30 +63,17 @@ def fill_in_middle(text: Column, key: Column, plain_percent: int = 10, suffix_fi
     is plain with a null ``n``.  A text takes about 120 bytes of a worker's memory for each unit while it is cut.
     """
     units = regex.compile(f"({unit})*")
+    kinds = {"n": pa.int64(), "form": pa.string(), "prefix_chars": pa.int64(), "middle_chars": pa.int64(), "output": pa.string()}
+
+    @F.arrow_udf("struct<n:bigint,form:string,prefix_chars:bigint,middle_chars:bigint,output:string>")
+    def of(texts: pa.Array, lows: pa.Array, highs: pa.Array, forms: pa.Array) -> pa.Array:
+        rows = [cut(t.as_py() or "", *how, units) for t, *how in zip(texts, lows.to_pylist(), highs.to_pylist(), forms.to_pylist())]
+        return pa.StructArray.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds.values())], names=list(kinds))
 
-    @F.arrow_udf("struct<n:bigint,first:bigint,second:bigint>")
-    def found(texts: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
-        rows = [cuts(t.as_py(), a, b, units) or (None, 0, 0) for t, a, b in zip(texts, lows.to_pylist(), highs.to_pylist())]
-        return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 3,
-                                          names=["n", "first", "second"])
-
-    text, key = F.coalesce(text, F.lit("")), F.coalesce(key.cast("string"), F.lit(""))
-    marked = text.contains(PREFIX) | text.contains(SUFFIX) | text.contains(MIDDLE)
-
-    def arranged(cut: Column) -> Column:
-        plain = (text == "") | marked | (_hash_group(key, 2) % 100 >= 100 - plain_percent) | cut["n"].isNull()
-        form = (F.when(plain, PLAIN).when(_hash_group(key, 3) % 100 < suffix_first_percent, SUFFIX_FIRST)
-                .otherwise(PREFIX_FIRST))
-        prefix = F.concat(F.lit(PREFIX), F.substring(text, F.lit(1), cut["first"].cast("int")))
-        suffix = F.concat(F.lit(SUFFIX), F.substring(text, (cut["second"] + 1).cast("int"), F.length(text)))
-        middle = F.concat(F.lit(MIDDLE), F.substring(text, (cut["first"] + 1).cast("int"), (cut["second"] - cut["first"]).cast("int")))
-        output = (F.when(form == PLAIN, text).when(form == SUFFIX_FIRST, F.concat(suffix, prefix, middle))
-                  .otherwise(F.concat(prefix, suffix, middle)))
-        return F.struct(
-            cut["n"].alias("n"), form.alias("form"), F.when(form != PLAIN, cut["first"]).alias("prefix_chars"),
-            F.when(form != PLAIN, cut["second"] - cut["first"]).alias("middle_chars"), output.alias("output"))
-
-    return arranged(found.asNondeterministic()(text, _hash_group(key, 0), _hash_group(key, 1)))
+    key = F.coalesce(key.cast("string"), F.lit(""))
+    form = (F.when(_hash_group(key, 2) % 100 >= 100 - plain_percent, PLAIN)
+            .when(_hash_group(key, 3) % 100 < suffix_first_percent, SUFFIX_FIRST).otherwise(PREFIX_FIRST))
+    return of.asNondeterministic()(text, _hash_group(key, 0), _hash_group(key, 1), form)  # else each field would run it again
 
 
 def restored(output: Column, form: Column) -> Column:
