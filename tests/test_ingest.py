@@ -152,6 +152,9 @@ def test_batch_files_match_python_decoder(spark):
 @pytest.mark.parametrize("text, problem", [
     ('{"a":1}', None), (' {"a":1} \n', None), ("{}", None), ('{"a":1,"a":2}', None),
     ('{"a":1} junk', "not_json"), ("{'a':1}", "not_json"), ('{"a":1}{"b":2}', "not_json"), ('{"a":1},{"b":2}', "not_json"),
+    ('{"device_id":"x"}]', "not_json"), ('{"device_id":"x"}] junk', "not_json"), ('{"device_id":"x"}}', "not_json"),
+    ('{"a":1},"b":{}', "not_json"), ('{"a":"x","b":"y",}', "not_json"), ('{"a":NaN}', "not_json"), ('{"a":"x" "b":"y"}', "not_json"),
+    ('{"a":"tab\there"}', "not_json"), ('{"a":"\\q"}', "not_json"), ('{"a":"\\u12"}', "not_json"), ('"text"', "not_object"),
     ('[{"a":1}]', "not_object"), ("null", "not_object"), ("12", "not_object"), ("", "not_json"), ('{"a":', "not_json")])
 def test_only_complete_objects_are_events(spark, text, problem):
     row = spark.createDataFrame([(text,)], "value string").select(payload_problem("value").alias("p")).first()
@@ -174,3 +177,24 @@ def test_only_text_fields_count_as_text(spark):
 @pytest.mark.parametrize("text", ["2024-01-16t10:30:00Z", "2024-01-16T10:30:00z"])
 def test_event_times_need_upper_case_letters(spark, text):
     assert spark.createDataFrame([(text,)], "t string").select(parse_event_time("t")).first()[0] is None
+
+
+@pytest.mark.parametrize("value, decoded", [
+    ('"true"', "true"), ("true", None), ("false", None), ('{"x": "y"}', None), ('["x"]', None), ("[]", None), ("null", None), ("15", "15"),
+    ("10.10", "10.10"), ("1e3", "1e3"), ("-0", "-0"), ("-1.50E+2", "-1.50E+2"), ("123456789012345678901234567890", "123456789012345678901234567890"),
+    ('"10.10"', "10.10"), (r'"say \"os\": 5, or \\"', 'say "os": 5, or \\'), ('"{"', "{"), (r'"\u00e9\n"', "é\n"), ('""', "")])
+def test_string_fields_keep_texts_and_numbers_alone(spark, value, decoded):
+    # Made-up payloads, with the field alone, beside plain fields, and beside one that is a number or nested.
+    for rest in ("", ', "customer_id": "c", "generated": true, "threat_detected": true',
+                 ', "customer_id": "c", "threat_detected": true, "n": {"os": 7.0, "customer_id": [1]}, "version": 2.50'):
+        text = f'{{"os": {value}{rest}}}'
+        row = ingest.parse_valid_events(spark.createDataFrame([(text.encode(),)], "value binary")).first()
+        assert row.os == decoded, text
+        assert (row.customer_id, row.threat_detected, row.version) == (
+            "c" if rest else None, True if rest else None, "2.50" if "2.50" in rest else None), text
+
+
+def test_batch_files_keep_numbers_as_sent(spark):
+    body = '[{"customer_id": "c", "os_version": 10.10, "device_id": {"x": 1}}, 5, "x"]'  # made up
+    row = ingest.batch_file_events(spark.createDataFrame([(1, "f", body)], "batch_id long, file_name string, body string")).collect()
+    assert [(r.position, r.customer_id, r.os_version, r.device_id) for r in row] == [(1, "c", "10.10", None)]

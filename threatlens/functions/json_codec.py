@@ -2,9 +2,13 @@
 
 A payload is a UTF-8 JSON object carrying the event fields.  Decoding uses a
 declared schema, never inference: absent, null or mistyped fields are null, a
-JSON number in a string field becomes its text, unknown fields are ignored.
+JSON number in a string field becomes its text as sent, unknown fields are ignored.
 A value that is null, empty, not UTF-8, not JSON or not a JSON object decodes
 to all-null fields, so that such records stay visible as rows when wanted.
+
+Nearly all payloads hold only texts, nulls and flags.  One regular expression
+recognizes them as valid, and from_json reads them exactly.  Only the others take
+the slower way that tells types apart, since from_json turns any value into text.
 """
 
 from __future__ import annotations
@@ -26,15 +30,41 @@ def payload_text(value: Column | str = "value") -> Column:
     return col.cast("string")
 
 
+_SPACE = r"[ \t\n\r]*+"
+_TEXT = r'"[^"\\\x00-\x1F]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1F]*+)*+"'
+# Everything up to the next number that is not inside a text, and that number.
+_UP_TO_NUMBER = r'(?s)\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def is_plain(text: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
+    """True when the text is a JSON object of texts, nulls and flags, with no flag in a string field of the schema."""
+    strings = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.StringType))
+    flag = rf'"(?!(?:{strings})")\w++"{_SPACE}:{_SPACE}(?:true|false)'
+    pair = f"(?:{_TEXT}{_SPACE}:{_SPACE}(?:{_TEXT}|null)|{flag})"
+    whole = rf"\A{_SPACE}\{{{_SPACE}(?:{pair}{_SPACE}(?:,{_SPACE}{pair}{_SPACE})*+)?+\}}{_SPACE}\z"
+    return F.coalesce(F.is_valid_utf8(text) & text.rlike(whole), F.lit(False))
+
+
 def is_one_document(text: Column) -> Column:
-    """True when the text is one JSON document with nothing after it: alone in an array it is the only element."""
-    return F.coalesce(F.is_valid_utf8(text) & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1), F.lit(False))
+    """True when the text is one JSON document with nothing before or after it.
+
+    Put into an array it must be the only element, and put into an object the only value: each test overlooks what
+    follows the bracket that closes it.
+    """
+    alone = ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+             & (F.size(F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}")))) == 1))
+    return F.coalesce(F.is_valid_utf8(text) & alone, F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is valid UTF-8 holding one complete JSON object, with double quotes."""
-    fields = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"})
-    return is_one_document(text) & fields.isNotNull()
+    fields = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(is_plain(text), True).otherwise(is_one_document(text) & fields.isNotNull())
+
+
+def quoted_numbers(text: Column) -> Column:
+    """JSON with every number as a text of the same characters."""
+    return F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
 
 
 def payload_problem(value: Column | str = "value") -> Column:
@@ -54,8 +84,7 @@ def payload_problem(value: Column | str = "value") -> Column:
 
 def decode_event(text: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
     """Struct of the event fields, all null unless the text is a JSON object."""
-    return F.when(is_json_object(text), F.from_json(text, schema)).otherwise(
-        F.lit(None).cast(schema))
+    return F.when(is_json_object(text), decode_object(text, schema))
 
 
 def decode_object(text: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
@@ -64,7 +93,15 @@ def decode_object(text: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
     Skips the object test of :func:`decode_event`, which would parse the text a
     second time after a filter on :func:`is_json_object`.
     """
-    return F.from_json(text, schema)
+    typed = T.StructType([T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType) for f in schema.fields])
+
+    def only_texts(fields: Column) -> Column:
+        return F.struct(*[
+            (F.when(F.schema_of_variant(fields[f.name]) == "STRING", F.try_variant_get(fields[f.name], "$", "string"))
+             if isinstance(f.dataType, T.StringType) else fields[f.name]).alias(f.name) for f in schema.fields])
+
+    exact = F.transform(F.array(F.from_json(quoted_numbers(text), typed)), only_texts)[0]
+    return F.when(is_plain(text, schema), F.from_json(text, schema)).otherwise(exact)
 
 
 def event_fields(struct_col: str, fields: list[str] = EVENT_FIELDS) -> list[Column]:

@@ -26,6 +26,7 @@ from threatlens.functions.json_codec import (
     is_one_document,
     payload_problem,
     payload_text,
+    quoted_numbers,
 )
 from threatlens.functions.schema import (
     BATCH_FIELDS,
@@ -162,7 +163,7 @@ def batch_file_events(batches: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     elements = (F.when(is_json_object(body), F.array(body))
-                .when(is_one_document(body), F.from_json(body, "array<string>")))  # each element's own text
+                .when(is_one_document(body), F.from_json(quoted_numbers(body), "array<string>")))  # as text, numbers would change
     items = (batches.select("batch_id", "file_name", F.posexplode(elements).alias("pos", "item"))
              .where(is_json_object(F.col("item"))))
     decoded = items.withColumn("_event", decode_object(F.col("item"), BATCH_SCHEMA))
