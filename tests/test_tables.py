@@ -1,6 +1,7 @@
 """Table upkeep and the physical plans behind the jobs."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import types as T
 
 from tests.support import data_dir, make_events, spark_rows
 from threatlens.functions.schema import DATE_PARTITION_COLUMNS, RAW_COLUMNS
-from threatlens.operators import ingest, maintenance
+from threatlens.operators import ingest, lookups, maintenance
 from threatlens.operators import windows as W
 from threatlens.plans import ingest_jobs, jobs
 from threatlens.sources import tables
@@ -119,3 +120,22 @@ def test_jobs_report_what_they_wrote(spark, caplog):
         caplog.clear()
         unreadable = ingest_jobs.unparseable_event_times(spark, folder).count()
         assert sum(int(r.getMessage().split()[0]) for r in caplog.records) == unreadable
+
+
+def test_lookups_read_few_files_and_find_every_row(spark, tmp_path):
+    rows = [(None if i % 50 == 0 else "busy" if i % 3 == 0 else f"c{i % 90:02d}", None if i % 70 == 0 else f"d{i * 7 % 500:03d}", i) for i in range(6000)]
+    table = spark.createDataFrame(rows, "customer_id string, device_id string, n int")
+    columns, target = ["customer_id", "device_id"], str(tmp_path / "lookups")
+    lookups.write_for_lookups(table, target, columns)
+    files = spark.read.parquet(f"{target}/files").collect()
+    assert spark_rows(spark.read.parquet(f"{target}/rows").select(table.columns))[1] == spark_rows(table)[1]
+    costs = {(r.lookup_column, r.lookup_value): r for r in lookups.lookup_costs(spark, target, columns).collect()}
+    for k, column in enumerate(columns):
+        count = Counter(r[k] for r in rows if r[k] is not None)
+        assert {v: r.matching_rows for (c, v), r in costs.items() if c == column} == count
+        own = [(costs[column, v].files_to_read, sum(f[f"least_{column}"] is not None and f[f"least_{column}"] <= v <= f[f"most_{column}"]
+                                                     for f in files)) for v in count]
+        assert all(a == b for a, b in own) and {r.files_total for r in costs.values()} == {len(files)} and len(files) >= 50
+        assert sum(a / len(files) - count[v] / len(rows) for (a, _), v in zip(own, count)) / len(count) < 0.33
+        for value in [next(iter(count)), "nobody"]:
+            assert lookups.look_up(spark, target, column, value, table).count() == count[value]

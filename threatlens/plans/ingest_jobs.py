@@ -33,7 +33,7 @@ from threatlens.functions.schema import (
     sliding_table_name,
     tumbling_table_name,
 )
-from threatlens.operators import ingest, maintenance
+from threatlens.operators import ingest, lookups, maintenance
 from threatlens.operators import windows as W
 from threatlens.plans.detections import threat_percentage_alerts as percentage_alerts
 from threatlens.sources import tables
@@ -216,6 +216,14 @@ def compact_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(*RAW_COLUMNS)
 
 
+def raw_table_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrites the raw table for lookups by customer or device and returns what each lookup reads."""
+    target = new_run_folder(spark, "raw_table_for_lookups")
+    columns = ["customer_id", "device_id"]
+    lookups.write_for_lookups(_table(spark, data_dir, "endpoint_events"), target, columns)
+    return lookups.lookup_costs(spark, target, columns)
+
+
 def unparseable_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the raw rows whose event time cannot be read to a quarantine table and returns it."""
     run = new_run_folder(spark, "unparseable_event_times")

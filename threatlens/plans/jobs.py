@@ -137,6 +137,11 @@ def approx_hourly_devices_monitored(spark: SparkSession, data_dir: str) -> DataF
     return R.approx_hourly_devices_monitored(events(spark, data_dir))
 
 
+def trailing_fleet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices per customer over the last 1, 7 and 28 days for every date, answered from a stored table of daily sketches."""
+    return R.trailing_fleet_coverage(materialize(R.daily_device_sketches(events(spark, data_dir)), spark, "daily_devices"))
+
+
 # ------------------------------------------------------------ reports on raw events
 
 def device_risk_from_events(spark, data_dir, as_of=REPORT_AS_OF):

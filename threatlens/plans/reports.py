@@ -6,7 +6,7 @@ been defined; :func:`customer_period_rollup` recomputes the share from sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlens.functions.metrics import indicator_metrics, threat_percentage
@@ -161,3 +161,24 @@ def attack_indicators(events: DataFrame, labels, minutes: int = 60, time_col: st
             .select("customer_id", "device_id", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "failed_login_count", "malware_count",
                     "data_exfiltration_count"))
+
+
+SKETCH_BITS = 17  # 2^17 registers: a standard error of 0.3 percent; small sets are counted exactly
+
+
+def daily_device_sketches(events: DataFrame) -> DataFrame:
+    """A row per customer and UTC date with events: their number and a mergeable sketch of the reporting devices.
+
+    The sketch is null if no event names a device.
+    """
+    return (timed_events(events).groupBy("customer_id", F.to_date("event_time").alias("report_date"))
+            .agg(F.count(F.lit(1)).alias("total_events"), F.hll_sketch_agg("device_id", SKETCH_BITS).alias("devices")))
+
+
+def trailing_fleet_coverage(daily: DataFrame, days: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Different devices per customer over the last days before and with every date, from daily sketches alone."""
+    day = F.unix_date("report_date")
+    dated = Window.partitionBy("customer_id").orderBy(day)  # a row a day
+    return daily.select("customer_id", "report_date", "total_events", *[
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("devices").over(dated.rangeBetween(1 - n, 0))), F.lit(0))
+        .cast("double").alias(f"devices_{n}d") for n in days])

@@ -498,3 +498,13 @@ SELECT f.customer_id, f.device_id, f.window_start, f.window_end, f.threat_count,
 FROM found f JOIN ev e ON f.customer_id IS NOT DISTINCT FROM e.customer_id AND f.device_id IS NOT DISTINCT FROM e.device_id
  AND e.event_time >= f.window_start AND e.event_time < f.window_end
 WHERE e.threat_detected"""
+
+TRAILING_FLEET_COVERAGE = f"""WITH {_EVENTS},
+seen AS (SELECT customer_id, device_id, event_time::DATE AS d FROM ev WHERE event_time IS NOT NULL),
+days AS (SELECT customer_id, d, count(*) AS total_events FROM seen GROUP BY ALL)
+SELECT days.customer_id, days.d AS report_date, max(total_events) AS total_events,
+       (count(DISTINCT device_id) FILTER (WHERE seen.d = days.d))::DOUBLE AS devices_1d,
+       (count(DISTINCT device_id) FILTER (WHERE seen.d > days.d - 7))::DOUBLE AS devices_7d,
+       count(DISTINCT device_id)::DOUBLE AS devices_28d
+FROM days JOIN seen ON seen.customer_id IS NOT DISTINCT FROM days.customer_id AND seen.d BETWEEN days.d - 27 AND days.d
+GROUP BY days.customer_id, days.d"""
