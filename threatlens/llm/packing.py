@@ -28,34 +28,36 @@ SPARE = 20
 
 def spread(lengths: list[int], windows: int) -> list[list[int]]:
     """Indexes of ``lengths`` in ``windows`` lists with nearly equal sums, by multiway differencing."""
-    empty = [()] * (windows - 1)
-    first = np.zeros(windows, dtype=np.int64)
-    heap = []
-    for i, length in enumerate(lengths):
-        sums = first.copy()
-        sums[0] = length
-        heap.append((-length, i, sums, [i, *empty]))
+    n = len(lengths)
+    joined: list[tuple[int, int]] = []  # node n + k stands for both nodes of entry k; the first n are the lengths
+    # A partition lists its used windows as (-sum, node), the fullest first; the most uneven partition leads the heap.
+    heap = [(-length, i, [(-length, i)]) for i, length in enumerate(lengths)]
     heapq.heapify(heap)
-    while len(heap) > 1:  # sums run from large to small in every partition
-        _, i, a, in_a = heapq.heappop(heap)
-        _, _, b, in_b = heapq.heappop(heap)
-        sums = a + b[::-1]
-        order = np.argsort(-sums, kind="stable")
-        joined = [(x, y) if x != () and y != () else y if x == () else x for x, y in zip(in_a, reversed(in_b))]
-        sums = sums[order]
-        heapq.heappush(heap, (int(sums[-1] - sums[0]), i, sums, [joined[k] for k in order.tolist()]))
-
-    def members(tree) -> list[int]:
-        found, left = [], [tree]
+    while len(heap) > 1:
+        _, i, a = heapq.heappop(heap)
+        _, _, b = heapq.heappop(heap)
+        alone, shared = max(0, windows - len(b)), len(a) + len(b) - windows
+        both = a + b
+        if shared > 0:  # the emptiest windows of one take the fullest of the other
+            both = a[:alone] + b[:windows - len(a)]
+            for (x, left), (y, right) in zip(a[alone:], b[windows - len(a):][::-1]):
+                both.append((x + y, n + len(joined)))
+                joined.append((left, right))
+        both.sort()
+        heapq.heappush(heap, (both[0][0] - (both[-1][0] if len(both) == windows else 0), i, both))
+
+    def members(node: int) -> list[int]:
+        found, left = [], [node]
         while left:
             x = left.pop()
-            if isinstance(x, tuple):
-                left.extend(x)
-            else:
+            if x < n:
                 found.append(x)
+            else:
+                left.extend(joined[x - n])
         return sorted(found)
 
-    return [members(tree) for tree in heap[0][3]] if heap else [[] for _ in range(windows)]
+    used = [members(node) for _, node in heap[0][2]] if heap else []
+    return used + [[] for _ in range(windows - len(used))]
 
 
 def pack_group(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -90,27 +92,41 @@ class _Packer:
                 yield self._packed(pack_group([p[2] for p in self.pieces], self.capacity))
 
     def rest(self) -> Iterator[pa.RecordBatch]:
-        """What is left: full sequences as usual, then sequences whose lengths are powers of two and need no padding."""
-        if not self.pieces:
-            return
-        sizes = [self.capacity] * (self.total // self.capacity)
-        sizes += [1 << b for b in range(self.capacity.bit_length(), -1, -1) if (self.total % self.capacity) >> b & 1]
-        cut, sequences, room = [], [[]], sizes[0]
-        k = 0
-        for doc, start, length, ids, n in self.pieces:
+        """What is left: whole sequences as usual, then a few whose lengths are powers of two and need no padding."""
+        windows, spare = self.total // self.capacity, min(SPARE, self.capacity // 128)
+        while windows and spare < self.capacity // 4:
+            whole = windows * (self.capacity - spare)
+            pieces, last = self._cut(self.pieces, [whole, self.total - whole])
+            sequences = pack_group([p[2] for p in pieces], self.capacity)
+            if len(sequences) <= windows:
+                left, self.pieces = self.total - whole, pieces
+                yield self._packed(sequences)
+                self.pieces, self.total = last, left
+                break
+            spare = 2 * spare + 1  # fewer sequences come out less even
+        if self.total:
+            sizes = [self.capacity] * (self.total // self.capacity)
+            sizes += [1 << b for b in range(self.capacity.bit_length(), -1, -1) if (self.total % self.capacity) >> b & 1]
+            sequences = self._cut(self.pieces, sizes)
+            self.pieces = [piece for sequence in sequences for piece in sequence]
+            ends = np.cumsum([len(sequence) for sequence in sequences]).tolist()
+            yield self._packed([list(range(a, b)) for a, b in zip([0, *ends], ends)])
+
+    @staticmethod
+    def _cut(pieces: list[tuple], sizes: list[int]) -> list[list[tuple]]:
+        """Pieces in order, in groups of exactly ``sizes`` tokens; a piece over a border is cut there."""
+        groups, room = [[]], sizes[0]
+        for doc, start, length, ids, n in pieces:
             at = 0
             while at < length:
                 if not room:
-                    k += 1
-                    room = sizes[k]
-                    sequences.append([])
+                    room = sizes[len(groups)]
+                    groups.append([])
                 part = min(room, length - at)
-                sequences[-1].append(len(cut))
-                cut.append((doc, start + at, part, ids[4 * at:4 * (at + part)], n))
+                groups[-1].append((doc, start + at, part, ids[4 * at:4 * (at + part)], n))
                 at += part
                 room -= part
-        self.pieces = cut
-        yield self._packed(sequences)
+        return groups
 
     def _packed(self, sequences: list[list[int]]) -> pa.RecordBatch:
         rows = []

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -17,6 +18,14 @@ KNOWN_WORDS = 700_000  # about 150 MB
 LONGEST_KNOWN = 40
 AT_ONCE = 1000
 BORDER = "^"  # encoded between words, where one id shows that it stands alone
+LATIN = "\u0250"  # letters below are the same in every Unicode version
+SAMPLES = ["the", "straße", "déjàvu", "xqzjw", "łódź"]
+
+
+def byte_characters() -> str:
+    """The characters that stand for the 256 bytes in a byte-level vocabulary: printable ones for themselves, the rest from U+0100."""
+    others = iter(range(256, 512))
+    return "".join(chr(b if 33 <= b < 127 or 161 <= b and b != 173 else next(others)) for b in range(256))
 
 
 class WordEncoder:
@@ -33,26 +42,38 @@ class WordEncoder:
         self.border = border[0] if len(border) == 1 else None
         self.marks = {mark: np.array(self._alone(mark), dtype="<u4").tobytes() for mark in ".,"}
         self.known: dict[str, bytes] = {"": b""}
+        self.model = self.tokenizer.model
+        self.bytes_of = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.characters = dict(enumerate(byte_characters()))
+        self.direct = all(self._letters(w) == np.array(self._alone(w), dtype="<u4").tobytes() for w in SAMPLES)
+
+    def _letters(self, word: str) -> bytes:
+        """Ids of a word of small Latin letters straight from the model, as there is nothing to normalize or cut."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.characters)
+        return b"".join([self.bytes_of[token.id] for token in self.model.tokenize(word)])
 
     def _alone(self, word: str) -> list[int]:
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def _encode(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of words, many at a time; those that hold the border or a special token are encoded alone."""
+        """Ids of words: of small letters by the model, of others many at a time, and alone if they hold the border or a special token."""
+        found = {w: self._letters(w) for w in words if w.isalpha() and w.islower() and (w.isascii() or max(w) < LATIN and w == normalize("NFC", w))} \
+            if self.direct else {}
+        words = [w for w in words if w not in found]
         apart = [BORDER, *self.special]
         joined = " ".join(words)
         plain = words if not any(s in joined for s in apart) else [w for w in words if not any(s in w for s in apart)]
         if self.border is None:
             plain = []
         groups = [plain[at:at + AT_ONCE] for at in range(0, len(plain), AT_ONCE)]
-        found = {}
         for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(
                 [f" {BORDER} ".join(g) for g in groups], add_special_tokens=False)):
             ids = np.array(encoded.ids, dtype="<u4")
             cuts = np.flatnonzero(ids == self.border)
             data = ids.tobytes()
             found.update(zip(group, [data[4 * a:4 * b] for a, b in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)])]))
-        for word in set(words) - found.keys() if len(found) < len(words) else ():
+        for word in set(words) - found.keys():
             found[word] = np.array(self._alone(word), dtype="<u4").tobytes()
         return found
 
@@ -60,7 +81,7 @@ class WordEncoder:
         """Ids of unknown words, each reduced to its letters in lower case where that is safe."""
         known, stems = self.known, {}
         for word in new:
-            mark = word[-1] if word[-1] in self.marks and word[-2:-1].isalpha() else ""
+            mark = word[-1] if word[-1] in self.marks and word[-2:-1].lower().isalpha() else ""
             stem = word[:-1] if mark else word
             if "A" <= stem[0] <= "Z":
                 stem = stem[0].lower() + stem[1:]
