@@ -2,15 +2,19 @@
 
 import datetime as dt
 import json
+import random
 import uuid
 
 from pyspark.sql import functions as F
 
 from tests.support import make_events, spark_rows
+from threatlens.functions.event_time import calendar_parts, parse_event_time
 from threatlens.functions.schema import ENVELOPE_SCHEMA
 from threatlens.operators import windows as W
+from threatlens.plans import detections
 from threatlens.sources import tables
 from threatlens.streaming import pipeline as P
+from threatlens.streaming.live_detections import TREND_SCHEMA, run_incident_evidence, run_threat_trends
 
 
 def at(seconds):
@@ -102,3 +106,29 @@ def test_pipeline_writes_catalog_tables_by_arrival_time(spark, tmp_path):
     rows = tables.read_summary(spark, f"{database}.threat_summary_tumbling_5min", schema).collect()
     assert {(r.customer_id, r.device_id, r.window_start, r.total_events) for r in rows} == {
         (c, d, dt.datetime(2024, 1, 1), 1) for c, d in (("", "d0"), ("00012", "d1"), (None, "d0"), (None, None))}
+
+
+def test_live_detections_go_on_after_a_stop(spark, tmp_path):
+    rng = random.Random(4)
+    times = sorted(rng.choice([60, 70, 300, 4000, 9000]) * rng.randint(1, 90) for _ in range(300))
+    events = make_events(spark, [{"customer_id": (None, "", "c")[t % 3], "device_id": f"d{i % 2}", "threat_detected": rng.random() < 0.6,
+                                  "timestamp": at(t), "event_id": str(i)} for i, t in enumerate(times)])
+    raw = events.withColumn("event_timestamp", parse_event_time("timestamp"))
+    raw = raw.withColumns(calendar_parts("event_timestamp")).select(P.LINEAGE_RAW_SCHEMA.names)
+    tables.write_partitioned(raw, str(tmp_path / "raw"), ["event_year", "event_month", "event_day"])
+    cut = F.lit(dt.datetime(1970, 1, 2))
+    for name, summary in (("sliding", W.sliding_summary(events)), ("sessions", W.session_summary(events))):
+        for part in (F.col("window_end") <= cut, F.col("window_end") > cut):
+            tables.write_summary(summary.where(part), str(tmp_path / name))
+            stream = tables.read_summary(spark, str(tmp_path / name), summary.schema, stream=True)
+            out, checkpoint = str(tmp_path / f"{name}_out"), str(tmp_path / f"{name}_checkpoint")
+            P.await_all([run_threat_trends(stream, out, checkpoint, "available_now") if name == "sliding" else
+                         run_incident_evidence(spark, stream, str(tmp_path / "raw"), P.LINEAGE_RAW_SCHEMA, out, checkpoint, trigger="available_now")])
+    trends = spark.read.schema(TREND_SCHEMA).parquet(str(tmp_path / "sliding_out"))
+    assert spark_rows(trends) == spark_rows(detections.window_trends(W.sliding_summary(events)))
+    assert {r.spike for r in trends.collect()} == {True, False}
+    incidents = W.session_summary(events).where("threat_count >= 3")
+    want = detections.incident_evidence(incidents, events)
+    found = spark.read.schema(want.schema).parquet(str(tmp_path / "sessions_out")).select(want.columns)
+    assert spark_rows(found) == spark_rows(want)
+    assert found.count() == incidents.agg(F.sum("total_events")).first()[0] > 0

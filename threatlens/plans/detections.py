@@ -15,7 +15,7 @@ from threatlens.functions.metrics import is_outlier
 from threatlens.functions.schema import GROUP_KEYS
 from threatlens.operators.relational import scope_windows, top_windows
 from threatlens.operators.sequence import day_bucket, null_safe_join, over_preceding, previous_value
-from threatlens.operators.windows import session_slots, time_slot, timed_events
+from threatlens.operators.windows import MICROS, session_slots, time_slot, timed_events
 
 
 # After the column that a report sorts by, so that many equal values spread over sort ranges and the order is fixed.
@@ -276,3 +276,44 @@ def threat_hunt_evidence(events: DataFrame, windows: DataFrame, minutes: int = 5
                .select(*GROUP_KEYS, "window_start", "event_id", "event_time", *EVIDENCE_COLUMNS))
     return null_safe_join(threats, found, [*GROUP_KEYS, "window_start"]).select(
         *GROUP_KEYS, "window_start", "window_end", "threat_count", "trailing_mean", "event_id", "event_time", *EVIDENCE_COLUMNS)
+
+
+def window_trends(sliding: DataFrame, history: int = 12) -> DataFrame:
+    """Every sliding window's threat rate, its trend and escalation against the device's window before it, and sudden spikes.
+
+    A spike exceeds the mean of up to ``history`` windows before, at least two, by more than three sample standard deviations.
+    A device's first window has no previous count, trend or mean, and no flags.
+    """
+    order = [F.col("window_end")]
+    rows = previous_value(sliding, list(GROUP_KEYS), order, "threat_count", "previous_threat_count", day_bucket("window_end"))
+    count, previous, before = F.col("threat_count"), F.col("previous_threat_count"), F.col("before")
+    trend = F.when(count > previous, "rising").when(count < previous, "falling").when(count == previous, "steady")
+    return with_trailing_counts(rows, history).select(
+        *GROUP_KEYS, "window_start", "window_end", "total_events", "threat_count",
+        (count / F.col("window_duration_minutes")).alias("threats_per_minute"), previous.alias("previous_threat_count"), trend.alias("trend"),
+        F.coalesce(2 * count > 3 * previous, F.lit(False)).alias("escalating"),
+        F.try_divide(before["total"], before["n"]).alias("trailing_mean"),
+        is_outlier(count, before["n"], before["total"], before["squares"]).alias("spike"))
+
+
+INCIDENT_COLUMNS = ["event_id", "event_type", "severity", "threat_detected", "threat_type", "user", "process_name", "file_path",
+                    "action", "result", "ip_address"]
+
+
+def incident_evidence(incidents: DataFrame, events: DataFrame, gap_seconds: int = 300, time_col: str = "event_time") -> DataFrame:
+    """Every event of each incident, a row of :func:`threatlens.operators.windows.session_summary`, with the incident's grade.
+
+    An incident is laid out over the gap-long slots it touches and joined to the events of a device and slot by equality.
+    """
+    step = gap_seconds * MICROS
+    first, last = F.unix_micros("window_start"), F.unix_micros("window_end") - step
+    slots = incidents.select(
+        *GROUP_KEYS, F.col("window_start").alias("incident_start"), F.col("window_end").alias("incident_end"), "threat_count",
+        F.when(F.col("threat_count") >= 5, "CRITICAL").otherwise("HIGH").alias("incident_severity"),
+        F.explode(F.sequence(first - F.pmod(first, F.lit(step)), last - F.pmod(last, F.lit(step)), F.lit(step))).alias("slot"))
+    timed = (timed_events(events, time_col).withColumn("slot", time_slot(time_col, gap_seconds))
+             .select(*GROUP_KEYS, "slot", F.col(time_col).alias("event_time"), "kafka_partition", "kafka_offset", *INCIDENT_COLUMNS))
+    inside = (F.col("event_time") >= F.col("incident_start")) & (F.unix_micros("event_time") <= F.unix_micros("incident_end") - step)
+    return null_safe_join(timed, slots, [*GROUP_KEYS, "slot"]).where(inside).select(
+        F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset"), *GROUP_KEYS, "incident_start", "incident_end",
+        "incident_severity", "threat_count", "event_time", *INCIDENT_COLUMNS)

@@ -32,7 +32,7 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, partition
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {format}{parts_sql}")
 
 
-def _trigger(writer, trigger: str | None):
+def with_trigger(writer, trigger: str | None):
     if trigger in (None, "available_now"):
         return writer.trigger(availableNow=True)
     if trigger == "once":
@@ -52,7 +52,7 @@ def append_stream(df: DataFrame, target: str, checkpoint: str, partition_cols: l
               .partitionBy(*partition_cols))
     if query_name:
         writer = writer.queryName(query_name)
-    writer = _trigger(writer, trigger)
+    writer = with_trigger(writer, trigger)
     if is_path(target):
         return writer.format(format).start(target)
     ensure_table(df.sparkSession, target, df.schema, partition_cols, format)
@@ -157,16 +157,16 @@ def read_table(spark: SparkSession, target: str, schema: T.StructType | None = N
 
 
 def read_summary(spark: SparkSession, target: str, columns: T.StructType, customer_id: str | None = None,
-                 format: str = "parquet") -> DataFrame:
+                 format: str = "parquet", stream: bool = False) -> DataFrame:
     """A table of :func:`write_summary` with the declared ``columns``, in their order.
 
-    With ``customer_id``, only that customer's partition is read.
+    With ``customer_id``, only that customer's partition is read.  With ``stream``, rows come as they are appended to a folder.
     """
     if format == "iceberg":
         rows = read_table(spark, target, format=format)
         return (rows if customer_id is None else rows.where(F.col("customer_id") == customer_id)).select(columns.names)
     stored = T.StructType([*columns.fields, T.StructField(EMPTY_CUSTOMER, T.BooleanType())])
-    rows = read_table(spark, target, stored, format)
+    rows = spark.readStream.schema(stored).format(format).load(target) if stream else read_table(spark, target, stored, format)
     if customer_id is not None:
         rows = rows.where(F.col("customer_id") == customer_id if customer_id else F.col(EMPTY_CUSTOMER))
     named = F.when(F.col(EMPTY_CUSTOMER), F.lit("")).otherwise(F.col("customer_id"))
