@@ -30,7 +30,7 @@ from threatlens.sources.storage import materialize
 LEAST_COUNT = 2
 PAIR_WEIGHT = 0.6   # of the pair's frequency, the rest goes to the single word's
 PRIOR = 1.0
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 ROW_BYTES = 100     # what a text adds to its block besides its own bytes
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LM = "n_words bigint, background_loss double, target_loss double, difference double"
@@ -122,9 +122,11 @@ def _sent(parts: int):
             block = _Block(own)
             keys, (n, target) = block.sorted_keys(), block.counts(np.array(marks, dtype=bool))
             cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
-            spans = list(zip(cuts, cuts[1:]))
+            # Without empty ranges a block sends no more rows than it has keys, however many parts there are.
+            used = [k for k in range(parts) if cuts[k] < cuts[k + 1]] or [0]
+            spans = [(cuts[k], cuts[k + 1]) for k in used]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(parts), pa.int64()), *(pa.array([x[0]] * parts, pa.int64()) for x in (blocks, places)),
+                [pa.array(used, pa.int64()), *(pa.array([x[0]] * len(used), pa.int64()) for x in (blocks, places)),
                  pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
                  *(pa.array([_packed(x[a:b]) for a, b in spans], pa.binary()) for x in (n, target))],
                 names=["part", "block", "row", "keys", "n", "target"])
