@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,7 @@ from threatlens.functions.schema import (
 from threatlens.operators import ingest, lookups, maintenance
 from threatlens.operators import windows as W
 from threatlens.plans.detections import threat_percentage_alerts as percentage_alerts
+from threatlens.plans.investigations import distinct_events
 from threatlens.sources import tables
 from threatlens.sources.storage import materialize, new_run_folder
 from threatlens.sources.topic import publish_records, read_event_stream
@@ -175,11 +176,13 @@ def raw_events_for_customer_days(spark: SparkSession, data_dir: str, customer_id
                                  dates=INVESTIGATED_DATES) -> DataFrame:
     """One customer's raw events on some event dates, read through date-partition pruning.
 
-    The customer's events are first laid out by event date (as the raw stream
-    writes them); the read then filters on the partition columns.
+    The customer's events of these days are first laid out by event date (as the
+    raw stream writes them); the read then filters on the partition columns.
+    Readable event times sort as text, so the range of days reaches the first scan.
     """
     run = new_run_folder(spark, "raw_events_for_customer_days")
-    raw = ingest.with_date_parts(_table(spark, data_dir, "endpoint_events").where(F.col("customer_id") == customer_id),
+    wanted = F.col("timestamp").between(min(dates).isoformat(), (max(dates) + dt.timedelta(days=1)).isoformat())
+    raw = ingest.with_date_parts(_table(spark, data_dir, "endpoint_events").where((F.col("customer_id") == customer_id) & wanted),
                                  "event_timestamp")
     tables.write_partitioned(raw, f"{run}/raw_events", DATE_PARTITION_COLUMNS)
     found = tables.read_raw_events(spark, f"{run}/raw_events", customer_id, dates, P.LINEAGE_RAW_SCHEMA)
@@ -216,6 +219,14 @@ def compact_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(*RAW_COLUMNS)
 
 
+def events_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the landed events, each once, to a clean table partitioned by event date and returns it."""
+    target = f"{new_run_folder(spark, 'events_without_resends')}/events"
+    clean = distinct_events(_table(spark, data_dir, "endpoint_events"))
+    tables.write_partitioned(ingest.with_date_parts(clean).drop("event_time", "event_hour"), target, DATE_PARTITION_COLUMNS)
+    return spark.read.schema(clean.schema).parquet(target).select(clean.columns)
+
+
 def raw_table_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrites the raw table for lookups by customer or device and returns what each lookup reads."""
     target = new_run_folder(spark, "raw_table_for_lookups")
@@ -260,9 +271,8 @@ def backfill_raw_and_summaries(envelopes: DataFrame, root: str, sizes=(5, 15, 30
     summaries = {tumbling_table_name(n): W.tumbling_from_state(minute, n) for n in sizes}
     summaries[sliding_table_name(5)] = W.sliding_from_state(minute, 5, 1)
     summaries[session_table_name(5)] = W.cumulative_from_state(minute, 5, 12)
-    for name, summary in summaries.items():
-        tables.write_summary(summary, f"{root}/{name}", replace=True)
-        out[name] = f"{root}/{name}"
+    out |= {name: f"{root}/{name}" for name in summaries}
+    tables.write_at_once(spark, [partial(tables.write_summary, summary, out[name], replace=True) for name, summary in summaries.items()])
     return out
 
 

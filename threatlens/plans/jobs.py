@@ -12,6 +12,8 @@ standard daily run and can be overridden per call.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +33,14 @@ from threatlens.operators import windows as W
 from threatlens.operators.relational import instant, minutes_before, stack_summaries
 from threatlens.plans import audits as A
 from threatlens.plans import detections as D
+from threatlens.plans import investigations as I
 from threatlens.plans import reports as R
 from threatlens.sources import tables
 from threatlens.sources.storage import materialize, new_run_folder
 
 REPORT_AS_OF = "2026-03-28T12:00:00Z"
 REPORT_CUSTOMER = "cust_00001"
+COMPLIANCE_AS_OF = "2026-03-15T00:00:00Z"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,8 +71,7 @@ def recent_events(spark: SparkSession, data_dir: str, as_of, days: float) -> Dat
 def stored_summaries(spark: SparkSession, summaries: dict[str, DataFrame]) -> DataFrame:
     """Writes summaries of one schema to new tables under their names, partitioned by customer, and reads them back."""
     run = new_run_folder(spark, "summary_tables")
-    for name, summary in summaries.items():
-        tables.write_summary(summary, f"{run}/{name}")
+    tables.write_at_once(spark, [partial(tables.write_summary, summary, f"{run}/{name}") for name, summary in summaries.items()])
     return W.union_summaries({name: tables.read_summary(spark, f"{run}/{name}", summary.schema)
                               for name, summary in summaries.items()})
 
@@ -226,8 +229,29 @@ def threat_hunt_evidence(spark, data_dir):
     return D.threat_hunt_evidence(events(spark, data_dir), windows)
 
 
+def device_inventory(spark, data_dir):
+    """What each device is, who used it last, when it was seen and its longest silence."""
+    return I.device_inventory(events(spark, data_dir))
+
+
+def logins_after_brute_force(spark, data_dir):
+    """Logins that succeeded right after more than ten failed ones on the device, and what followed in the session."""
+    return I.logins_after_brute_force(events(spark, data_dir))
+
+
+def coordinated_campaigns(spark, data_dir):
+    """Incidents on several devices of a customer that network addresses tie together."""
+    return I.coordinated_campaigns(events(spark, data_dir))
+
+
 # ------------------------------------------------------------ audits of landed and stored rows
 
+def restated_compliance_hours(spark, data_dir, as_of=COMPLIANCE_AS_OF):
+    """Customer hours whose figures changed after the compliance report was drawn, because events landed later."""
+    return I.restated_hours(events(spark, data_dir), as_of)
+
+
+
 def lost_and_repeated_offsets(spark, data_dir):
     """Runs of topic records that never reached the raw table or reached it more than once."""
     return A.offset_findings(events(spark, data_dir))

@@ -508,3 +508,34 @@ SELECT days.customer_id, days.d AS report_date, max(total_events) AS total_event
        count(DISTINCT device_id)::DOUBLE AS devices_28d
 FROM days JOIN seen ON seen.customer_id IS NOT DISTINCT FROM days.customer_id AND seen.d BETWEEN days.d - 27 AND days.d
 GROUP BY days.customer_id, days.d"""
+
+_FIELDS = """event_id, customer_id, tenant_id, device_id, device_name, device_type, event_type, event_category, severity, "timestamp", "user",
+process_name, file_path, action, result, ip_address, os, os_version, threat_detected, threat_type, ingestion_timestamp, source, version"""
+
+EVENTS_WITHOUT_RESENDS = f"""SELECT {_FIELDS}, min(kafka_timestamp) AS first_arrival, max(kafka_timestamp) AS last_arrival,
+       count(DISTINCT (kafka_partition, kafka_offset)) AS deliveries, count(*) AS landed_rows
+FROM endpoint_events WHERE coalesce({_FIELDS.replace("threat_detected", "threat_detected::VARCHAR")}) IS NOT NULL GROUP BY {_FIELDS}"""
+
+_HOURLY = {"devices": "count(DISTINCT device_id)", "events": "count(*)", "threats": "count(*)", "critical": "count(*)", "blocked": "count(*)"}
+_HOURLY_ONLY = {"threats": "threat_detected", "critical": "severity = 'CRITICAL'", "blocked": "result = 'blocked'"}
+
+RESTATED_COMPLIANCE_HOURS = f"""WITH {_EVENTS},
+hours AS (SELECT *, date_trunc('hour', event_time) AS report_hour, timezone('UTC', processing_timestamp) <= TIMESTAMP '2026-03-15' AS reported
+          FROM ev WHERE event_time < TIMESTAMP '2026-03-15')
+SELECT customer_id, report_hour, {", ".join(
+    f"{count} FILTER (WHERE {only} AND {state}) AS {name}_{figure}" for figure, count in _HOURLY.items()
+    for only in [_HOURLY_ONLY.get(figure, "true")] for name, state in (("reported", "reported"), ("current", "true")))}
+FROM hours GROUP BY customer_id, report_hour HAVING NOT bool_and(reported)"""
+
+DEVICE_INVENTORY = f"""WITH {_EVENTS},
+seen AS (SELECT *, (event_time, kafka_timestamp, kafka_partition, kafka_offset) AS place,
+                epoch(event_time) - epoch(lag(event_time) OVER (PARTITION BY customer_id, device_id ORDER BY event_time)) AS silence
+         FROM ev WHERE event_time IS NOT NULL AND device_id IS NOT NULL)
+SELECT customer_id, device_id, max_by(device_name, place) FILTER (WHERE device_name IS NOT NULL) AS device_name,
+       max_by(device_type, place) FILTER (WHERE device_type IS NOT NULL) AS device_type,
+       max_by(os, place) FILTER (WHERE os IS NOT NULL AND os_version IS NOT NULL) AS os,
+       max_by(os_version, place) FILTER (WHERE os IS NOT NULL AND os_version IS NOT NULL) AS os_version,
+       max_by("user", place) FILTER (WHERE "user" IS NOT NULL) AS last_user, min(event_time) AS first_seen, max(event_time) AS last_seen,
+       coalesce(max(silence), 0)::BIGINT AS longest_silence_seconds, count(*) AS total_events,
+       count(*) FILTER (WHERE threat_detected) AS threat_count
+FROM seen GROUP BY customer_id, device_id"""

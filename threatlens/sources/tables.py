@@ -8,7 +8,10 @@ partitioned by event year, month and day; summary tables by customer.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,16 +110,17 @@ def write_summary(summary: DataFrame, target: str, checkpoint: str | None = None
                   replace: bool = False, spread: int | None = 4) -> StreamingQuery | None:
     """Appends summary rows partitioned by customer; a stream emits each window once, when closed.
 
-    A stream routes rows so that each customer is written by at most ``spread``
-    tasks per micro-batch; a batch write is rebalanced by customer, so adaptive
-    execution splits a busy customer over several tasks.  In batch,
+    A stream that aggregates routes rows so that each customer is written by at
+    most ``spread`` tasks per micro-batch.  A batch write, and with ``spread=None``
+    that of a stream without state, is rebalanced by customer: adaptive execution
+    gives a busy customer as many tasks as its rows need.  In batch,
     ``replace=True`` overwrites the table instead of appending.  Read the table
     with :func:`read_summary`.
     """
     if format != "iceberg":
         summary = summary.withColumn(EMPTY_CUSTOMER, F.col("customer_id").eqNullSafe(""))
     if summary.isStreaming:
-        summary = spread_by(summary, "customer_id", spread)
+        summary = spread_by(summary, "customer_id", spread) if spread else rebalanced(summary, ["customer_id"])
         if checkpoint is None:
             raise ValueError("a streaming summary needs a checkpoint location")
         return append_stream(summary, target, checkpoint, ["customer_id"], trigger, format)
@@ -129,6 +133,13 @@ def write_summary(summary: DataFrame, target: str, checkpoint: str | None = None
     return None
 
 
+def write_at_once(spark: SparkSession, writes: list[Callable[[], None]]) -> None:
+    """Runs independent writes of small tables side by side, so that their jobs share the cluster; raises the first failure."""
+    with ThreadPoolExecutor(max(1, len(writes))) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+            done.result()
+
+
 def append_batch(df: DataFrame, target: str, partition_cols: list[str] | None = None,
                  format: str = "parquet") -> tuple[DataFrame, int]:
     """Appends a frame (creating the table when absent), then reads it back and counts its rows."""

@@ -231,7 +231,7 @@ def run_summaries(raw: DataFrame, layout: PipelineLayout, families: SummaryFamil
         if trigger in (None, "available_now"):
             await_all(queries[-1:])
         stored = spark.readStream.schema(windows.schema).parquet(folder)
-        queries += [write_summary(summary, layout.table(name), layout.checkpoint(name), trigger, format)
+        queries += [write_summary(summary, layout.table(name), layout.checkpoint(name), trigger, format, spread=None)
                     for name, summary in summary_tables(stored, families).items()]
     return queries
 
