@@ -34,7 +34,12 @@ BLOCK_BYTES = 6 << 20
 ROW_BYTES = 100     # what a text adds to its block besides its own bytes
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LM = "n_words bigint, background_loss double, target_loss double, difference double"
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SETTINGS = {
+    # Shuffle files go when their result is written, not when the driver next collects its garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Whole texts pass through Python; by number of rows alone a batch of them could be of any size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
 
 
 def _words(text: pa.Scalar) -> list[bytes]:
@@ -150,25 +155,29 @@ def _returned(sent: pa.Table) -> pa.Table:
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    """``df`` written once; its shuffle files go when it is written, not when the driver next collects its garbage."""
+    """``df`` written once under SETTINGS, which then are as before."""
     spark = df.sparkSession
-    before = spark.conf.get(_CLEANUP, None)
-    spark.conf.set(_CLEANUP, "true")
+    before = {name: spark.conf.get(name, None) for name in SETTINGS}
     try:
+        for name, value in SETTINGS.items():
+            spark.conf.set(name, value)
         return materialize(df, spark, "lm-scores")
     finally:
-        if before is None:
-            spark.conf.unset(_CLEANUP)
-        else:
-            spark.conf.set(_CLEANUP, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def cross_entropy_difference(docs: DataFrame, target: Column, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lm``: n_words, background_loss, target_loss and difference (target minus background).
 
     ``target`` marks the texts of the wanted kind; a null mark counts as false.  A lower difference means closer to them.
-    Losses are nats for each word; texts without words have losses and a difference of 0.
+    Losses are nats for each word; texts without words have losses and a difference of 0.  A column ``lm`` of ``docs``
+    is replaced.
     """
+    kept = [c for c in docs.columns if c != "lm"]
     rows = docs.select(F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint").alias("block"), F.lit(0).cast("bigint").alias("row"),
                        F.coalesce(target, F.lit(False)).alias("target"), F.struct("*").alias("doc"))
     texts = _stored(rows.mapInArrow(_in_blocks, rows.schema))
@@ -200,4 +209,4 @@ def cross_entropy_difference(docs: DataFrame, target: Column, text_col: str = "t
 
     schema = StructType([texts.schema["doc"]]).add("lm", StructType.fromDDL(_LM))
     return (texts.select("block", "row", "doc").groupBy("block").cogroup(counts.drop("sums").groupBy("block"))
-            .applyInArrow(scored, schema).select("doc.*", "lm"))
+            .applyInArrow(scored, schema).select(*[F.col("doc")[c].alias(c) for c in kept], "lm"))
