@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 
 from threatlens.llm import repeats, vector_links
-from threatlens.llm.components import connected_components
 from threatlens.llm.simhash import close_fingerprints, near_duplicates, simhash, without_near_duplicates
 
 
@@ -22,15 +21,6 @@ def groups(nodes, linked) -> dict:
         name = new
 
 
-def test_components_of_chains_stars_and_odd_links(spark):
-    chain = [(i, i + 1) for i in range(100, 160)]
-    star = [(500, i) for i in range(400, 440)]
-    links = spark.createDataFrame([*chain, *star, *star, (7, 7), (None, 3), (9, 8)], "a long, b long")
-    found = {r.node: r.component for r in connected_components(links).collect()}
-    assert found == {**{i: 100 for i in range(100, 161)}, **{i: 400 for i in range(400, 440)}, 500: 400, 8: 8, 9: 8}
-    assert connected_components(links.limit(0)).count() == 0
-
-
 @pytest.mark.parametrize("bits", [0, 1, 2, 3])
 def test_close_fingerprints_are_all_found(spark, bits):
     rng = random.Random(bits)
@@ -53,6 +43,13 @@ def test_near_duplicate_documents_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values())) and kept.columns == docs.columns
 
 
+def test_different_texts_stay_when_rows_repeat_an_id(spark):
+    docs = spark.createDataFrame([(1, "x one two three"), (2, "x one two three"), (2, "another text of its own"), (2, "another text of its own"),
+                                  (None, "x one two three")], "doc_id long, text string")
+    assert sorted(map(tuple, without_near_duplicates(docs, 3, 2).collect()), key=str) == [
+        (1, "x one two three"), (2, "another text of its own"), (None, "x one two three")]
+
+
 @pytest.mark.parametrize("crowd", [2, 16_000])
 def test_repeated_bytes_match_a_count_of_all_windows(spark, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "CROWD", crowd)

@@ -41,6 +41,15 @@ def test_rules_reject_unusual_and_keep_usual_documents(spark):
     assert quality_rules.judge(docs.limit(0)).count() == 0
 
 
+def test_limits_follow_a_group_and_lean_on_larger_ones(spark):
+    plain, code = "word " * 60, "w $ " * 60  # half a symbol for each word of the second
+    rows = [("a", "x", plain)] * 400 + [("c", "y", code)] * 300
+    stats = spark.createDataFrame(rows, "lang string, source string, text string").select("lang", "source", text_statistics("text").alias("s"))
+    high = {r.lang: r.high.symbols_per_word for r in quality_rules.quality_limits(stats).collect()}
+    of_lang = (300 * 0.5 + 200 * 0) / 500
+    assert high == pytest.approx({"a": 0.2, "c": (300 * 0.5 + 200 * of_lang) / 500 + 0.2})
+
+
 def test_score_on_held_out_labels(spark):
     folder = data_dir("sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

@@ -4,8 +4,9 @@ A fixed base rule rejects very short and highly repetitive texts.  For the
 others, each ratio of MEASURES is compared with what is usual among documents
 of the same language and source.  "Usual" is read from KLL quantile sketches:
 one pass builds a sketch for each pair of language and source, and these merge
-into sketches of a language and of everything, which stand in where a source has
-too few documents to judge by.  A ratio fails if it lies further from the median
+into sketches of a language and of everything.  What is usual in a group is a mean
+of its own value and its language's, which counts like PRIOR documents, and so is a
+language's with that of everything: small groups lean on larger ones.  A ratio fails if it lies further from the median
 than SPREADS times the distance between the median and the 10th percentile, and
 further than the measure's slack: both bounds look at the ordinary half of a
 group, so that a source full of junk does not make junk usual.
@@ -23,7 +24,7 @@ from threatlens.sources.storage import materialize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-MIN_GROUP = 200
+PRIOR = 200
 SPREADS = 10.0
 SKETCH_SIZE = 200
 
@@ -63,16 +64,18 @@ def quality_limits(stats: DataFrame) -> DataFrame:
     langs = merged(groups, ["lang"], "by_lang").withColumnRenamed("lang", "of_lang")
     whole = merged(groups, [], "overall")
     chosen = (groups.join(langs, F.col("lang").eqNullSafe(F.col("of_lang")))
-              .join(F.broadcast(whole), F.lit(True))  # one row
-              .select(*_GROUP, F.when(F.col("n") >= MIN_GROUP, F.col("sketch"))
-                      .when(F.col("n_by_lang") >= MIN_GROUP, F.col("by_lang")).otherwise(F.col("overall")).alias("sketch")))
+              .join(F.broadcast(whole), F.lit(True)))  # one row
+
+    def usual(measure: str, share: float) -> Column:
+        own, of_lang, of_all = (F.kll_sketch_get_quantile_double(f"{s}.{measure}", F.lit(share)) for s in ("sketch", "by_lang", "overall"))
+        n, n_lang = F.col("n"), F.col("n_by_lang")
+        return (n * own + PRIOR * (n_lang * of_lang + PRIOR * of_all) / (n_lang + PRIOR)) / (n + PRIOR)
 
     def limit(measure: str, side: int) -> Column:
         slack, both = MEASURES[measure][2:]
         if side < 0 and not both:
             return F.lit(float("-inf"))
-        median = F.kll_sketch_get_quantile_double(f"sketch.{measure}", F.lit(0.5))
-        tenth = F.kll_sketch_get_quantile_double(f"sketch.{measure}", F.lit(0.1))
+        median, tenth = usual(measure, 0.5), usual(measure, 0.1)
         return median + side * F.greatest(SPREADS * (median - tenth), F.lit(slack))
 
     return chosen.select(*_GROUP, *[F.struct(*[limit(m, side).alias(m) for m in MEASURES]).alias(name)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threatlens.llm.components import connected_components
+from threatlens.operators.components import connected_components
 from threatlens.sources.storage import materialize
 
 SEED = 42
@@ -77,6 +77,18 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int, column: str = "fi
     return pairs.select("p.a", "p.b").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).distinct()
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """(id, text_hash, fingerprint, component, component_id) for every row; ``component`` is never null."""
+    marked = materialize(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
+                                     fingerprint(text_col, shingle_words).alias("fingerprint")), docs.sparkSession, "simhash")
+    different = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
+    components = connected_components(close_fingerprints(different, max_bits))
+    groups = (different.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+              .withColumn("component", F.coalesce("component", "fingerprint")))
+    names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return marked.join(groups.join(names, "component").drop("first_id"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """(id, fingerprint BIGINT, component_id) for every row of ``docs``.
@@ -86,25 +98,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, id_col:
     an id stay separate rows.  A row without an id takes part in links but never
     names a component; its component is null if no other row is in it.
     """
-    spark = docs.sparkSession
-    marked = materialize(docs.select(F.col(id_col).alias("id"), fingerprint(text_col, shingle_words).alias("fingerprint")),
-                         spark, "simhash")
-    different = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
-    components = connected_components(close_fingerprints(different, max_bits))
-    groups = (different.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .withColumn("component", F.coalesce("component", "fingerprint")))
-    names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(names, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, max_bits, id_col, text_col).select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str = "doc_id",
                             text_col: str = "text") -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Rows that repeat an id are one document, of which one row stays; documents without an id all stay.
+    Rows that repeat an id are judged by their own texts, so a different text stays; of equal rows one stays.  Documents
+    without an id all stay.
     """
-    groups = near_duplicates(docs.where(F.col(id_col).isNotNull()), shingle_words, max_bits, id_col, text_col)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col)
-    return (docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
-            .unionByName(docs.where(F.col(id_col).isNull())).select(docs.columns))
+    groups = _grouped(docs.where(F.col(id_col).isNotNull()), shingle_words, max_bits, id_col, text_col)
+    kept = groups.groupBy("component").agg(F.min(F.struct("id", "text_hash")).alias("first"))
+    mine = (F.col(id_col) == F.col("first.id")) & (F.xxhash64(text_col) == F.col("first.text_hash"))
+    once = docs.join(kept, mine, "left_semi").withColumn("_text_hash", F.xxhash64(text_col)).dropDuplicates([id_col, "_text_hash"])
+    return once.select(docs.columns).unionByName(docs.where(F.col(id_col).isNull()))
