@@ -30,7 +30,7 @@ from threatlens.sources.storage import materialize
 LEAST_COUNT = 2
 PAIR_WEIGHT = 0.6   # of the pair's frequency, the rest goes to the single word's
 PRIOR = 1.0
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 ROW_BYTES = 100     # what a text adds to its block besides its own bytes
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LM = "n_words bigint, background_loss double, target_loss double, difference double"
