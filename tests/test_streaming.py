@@ -13,6 +13,7 @@ from threatlens.functions.schema import ENVELOPE_SCHEMA
 from threatlens.operators import windows as W
 from threatlens.plans import detections
 from threatlens.sources import tables
+from threatlens.streaming import live_detections
 from threatlens.streaming import pipeline as P
 from threatlens.streaming.live_detections import TREND_SCHEMA, run_incident_evidence, run_threat_trends
 
@@ -132,3 +133,19 @@ def test_live_detections_go_on_after_a_stop(spark, tmp_path):
     found = spark.read.schema(want.schema).parquet(str(tmp_path / "sessions_out")).select(want.columns)
     assert spark_rows(found) == spark_rows(want)
     assert found.count() == incidents.agg(F.sum("total_events")).first()[0] > 0
+
+
+def test_trends_of_many_devices_take_few_calls(spark, tmp_path, monkeypatch):
+    # Made-up events: 40 devices whose ids are partly null or empty, in three groups.
+    monkeypatch.setattr(live_detections, "DEVICE_GROUPS", 3)
+    events = make_events(spark, [{"customer_id": (None, "", "c", "e")[i % 4], "device_id": (None, *map(str, range(9)))[i % 10],
+                                  "threat_detected": i % 7 < 3, "timestamp": at(60 * (i * i % 997))} for i in range(400)])
+    summary, out, checkpoint = W.sliding_summary(events), str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    groups = 0
+    for part in ("window_end <= '1970-01-01 08:00:00'", "window_end > '1970-01-01 08:00:00'"):
+        tables.write_summary(summary.where(part), str(tmp_path / "sliding"))
+        query = run_threat_trends(tables.read_summary(spark, str(tmp_path / "sliding"), summary.schema, stream=True), out, checkpoint, "available_now")
+        P.await_all([query])
+        groups = max(groups, *[p.stateOperators[0].numRowsTotal for p in query.recentProgress])
+    assert groups == 3
+    assert spark_rows(spark.read.schema(TREND_SCHEMA).parquet(out)) == spark_rows(detections.window_trends(summary))
