@@ -54,6 +54,22 @@ def test_restart_loses_and_repeats_nothing(spark, tmp_path):
     assert spark_rows(tables.read_summary(spark, out, want.schema))[1] == spark_rows(want)[1]
 
 
+def test_open_windows_share_their_state_and_close_once(spark, tmp_path):
+    # The watermark has passed 300 but not an hour when 30 and 650 arrive, so 30 counts in its hour only.
+    landing, layout = str(tmp_path / "in"), P.resume_layout(str(tmp_path / "pipe"))
+    schema = make_events(spark, [{}]).schema
+    families = P.SummaryFamilies(tumbling=(5, 60), sliding=None, cumulative=None)
+    for i, batch in enumerate([[10, 20, 700], [30, 650], [100000]]):
+        feed(spark, landing, batch, 10 * i)
+        queries = P.run_summaries(spark.readStream.schema(schema).parquet(landing), layout, families, trigger="available_now")
+        P.await_all(queries)
+        assert max(p["stateOperators"][0]["numRowsTotal"] for p in queries[0].recentProgress) <= 2  # not one for each open window
+    want = W.tumbling_summary(make_events(spark, [{}]), 5).schema
+    found = {n: sorted((r.window_start.timestamp(), r.total_events) for r in tables.read_summary(
+        spark, layout.table(f"threat_summary_tumbling_{n}min"), want).collect()) for n in (5, 60)}
+    assert found == {5: [(0.0, 2), (600.0, 2)], 60: [(0.0, 5)]}
+
+
 def test_fresh_start_uses_new_folders(tmp_path):
     root = str(tmp_path)
     current = P.resume_layout(root)

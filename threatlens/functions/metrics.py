@@ -16,6 +16,7 @@ streams, where ``count_distinct`` is rejected.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,17 +56,32 @@ class IndicatorLabels:
 DEFAULT_LABELS = IndicatorLabels()
 
 
-def _count_where(cond: Column) -> Column:
-    return F.count_if(cond)
+def event_conditions(labels: IndicatorLabels = DEFAULT_LABELS) -> dict[str, Column]:
+    """What an event must meet to be counted in each count column but total_events; null does not meet it."""
+    return {
+        "threat_count": F.col("threat_detected"),
+        **{name: F.col("severity") == F.lit(level) for name, level in SEVERITY_LEVELS.items()},
+        **{name: F.col("result") == F.lit(value) for name, value in OUTCOME_VALUES.items()},
+        "failed_login_count": F.col("event_type").isin(list(labels.failed_login)),
+        "malware_count": F.col("threat_type").isin(list(labels.malware)),
+        "data_exfiltration_count": F.col("threat_type").isin(list(labels.exfiltration)),
+    }
+
+
+def event_counts(labels: IndicatorLabels = DEFAULT_LABELS) -> list[Column]:
+    """What one event adds to each count of a window, 0 or 1."""
+    conditions = {"total_events": F.lit(True), **event_conditions(labels)}
+    return [F.when(conditions[name], 1).otherwise(0).cast("long").alias(name) for name in STATE_COUNTS]
+
+
+def _counts(names: Iterable[str], labels: IndicatorLabels = DEFAULT_LABELS) -> list[Column]:
+    conditions = event_conditions(labels)
+    return [F.count_if(conditions[name]).alias(name) for name in names]
 
 
 def indicator_metrics(labels: IndicatorLabels = DEFAULT_LABELS) -> list[Column]:
     """failed_login_count, malware_count, data_exfiltration_count as aggregate columns."""
-    return [
-        _count_where(F.col("event_type").isin(list(labels.failed_login))).alias("failed_login_count"),
-        _count_where(F.col("threat_type").isin(list(labels.malware))).alias("malware_count"),
-        _count_where(F.col("threat_type").isin(list(labels.exfiltration))).alias("data_exfiltration_count"),
-    ]
+    return _counts(INDICATOR_METRICS, labels)
 
 
 def device_activity() -> list[Column]:
@@ -79,17 +95,17 @@ def threat_share() -> list[Column]:
     The percentage is derived after aggregation (:func:`threat_percentage`),
     since it cannot be merged.
     """
-    return [_count_where(F.col("threat_detected")).alias("threat_count")]
+    return _counts(["threat_count"])
 
 
 def severity_breakdown() -> list[Column]:
     """high_, critical_, medium_ and low_severity_count; other spellings count nowhere."""
-    return [_count_where(F.col("severity") == F.lit(level)).alias(name) for name, level in SEVERITY_LEVELS.items()]
+    return _counts(SEVERITY_LEVELS)
 
 
 def outcome_breakdown() -> list[Column]:
     """blocked_count and allowed_count from result; quarantined counts in neither."""
-    return [_count_where(F.col("result") == F.lit(value)).alias(name) for name, value in OUTCOME_VALUES.items()]
+    return _counts(OUTCOME_VALUES)
 
 
 def distinct_threat_types() -> list[Column]:
