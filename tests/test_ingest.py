@@ -198,3 +198,13 @@ def test_batch_files_keep_numbers_as_sent(spark):
     body = '[{"customer_id": "c", "os_version": 10.10, "device_id": {"x": 1}}, 5, "x"]'  # made up
     row = ingest.batch_file_events(spark.createDataFrame([(1, "f", body)], "batch_id long, file_name string, body string")).collect()
     assert [(r.position, r.customer_id, r.os_version, r.device_id) for r in row] == [(1, "c", "10.10", None)]
+
+
+def test_each_payload_is_tested_once_and_only_objects_give_rows(spark):
+    # Made-up payloads.
+    texts = ['{"event_id": "a", "threat_detected": true}', '{"event_id": 1.50}', '{"event_id": true}', "{}", "[1]", "", '{"event_id": "b"} x', None]
+    envelopes = spark.createDataFrame([(None if t is None else t.encode(), i) for i, t in enumerate(texts)], "value binary, offset long")
+    found = ingest.parse_valid_events(envelopes)
+    assert [(r.offset, r.event_id, r.threat_detected) for r in found.orderBy("offset").collect()] == [
+        (0, "a", True), (1, "1.50", None), (2, None, None), (3, None, None)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("RLIKE(") == 1
