@@ -11,7 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from threatlens.llm import lm_scores
+from threatlens.llm import lm_scores, pieces
 from threatlens.llm.html_text import main_text
 from threatlens.llm.lm_scores import cross_entropy_difference
 from threatlens.llm.packing import _Packer, pack, pack_group
@@ -89,6 +89,21 @@ def test_pieces_match_the_library_and_decode(spark, docs):
         assert row.ids == model.encode(row.word[1:].replace("▁", " ")), row.word
 
 
+def test_every_word_takes_the_lattice_once(spark, monkeypatch):
+    taken = []
+
+    def recorded(words, model_file):
+        taken.extend(r.word for r in words.collect())
+        return encode_words(words, model_file)
+
+    monkeypatch.setattr(pieces, "encode_words", recorded)
+    texts = ["common words " * 500, "common rarity", "w" * 70, "a" + " " * 40 + "b", "漢字と日本語の文章です。" * 20, None]
+    found = encode_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3), PIECES).collect()
+    model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    assert {r.doc_id: list(r.piece_ids) for r in found} == {i: model.encode(t or "") for i, t in enumerate(texts)}
+    assert len(taken) == len(set(taken)) and {"▁common", "▁words", "▁rarity", "▁" + "w" * 70} <= set(taken)
+
+
 def test_texts_like_the_target_have_lower_differences(spark):
     rows = [(i, ("red green blue " if i % 2 else "one two three ") * (5 + i % 3), bool(i % 2)) for i in range(60)] + [(99, None, None), (98, "", True)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, target boolean")

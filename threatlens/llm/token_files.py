@@ -26,7 +26,7 @@ NO_ID = -(1 << 63)  # stands for a null document id, which sorts first
 IDS_AT_ONCE = 1 << 20
 
 
-def _store(folder: str) -> tuple[fs.FileSystem, str]:
+def file_store(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder and the folder's path in it; a path without a scheme is local or mounted."""
     if folder.startswith("file:"):
         return fs.LocalFileSystem(), "/" + folder[5:].lstrip("/")
@@ -45,7 +45,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file)
-        store, path = _store(folder)
+        store, path = file_store(folder)
         store.create_dir(path, recursive=True)
         shard, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
         ids_file = f"{path}/.{attempt}.ids"
@@ -79,7 +79,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it; ``ids`` is BINARY, little-endian unsigned 32-bit.
     """
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _store(folder)
+        store, path = file_store(folder)
 
         def mapped(name: str, kind: str) -> np.ndarray:
             if isinstance(store, fs.LocalFileSystem):
